@@ -47,33 +47,42 @@ class Ledger:
         return Ledger(**values)
 
 
-# Column rules per feed: (column, rule, predicate that marks a violation).
-def _not_null(c: str) -> tuple[str, str, Column]:
-    return c, "not_null", F.col(c).isNull()
-
-
-def _too_long(c: str, limit: int) -> tuple[str, str, Column]:
-    return c, "too_long", F.char_length(F.col(c)) > limit
-
-
-COLUMN_RULES: dict[str, list[tuple[str, str, Column]]] = {
+# Column rules per feed: (column, rule, limit). not_null marks a NULL,
+# too_long a string over `limit` characters (counted untrimmed, in Unicode
+# characters) and out_of_range a quantity outside the 16-bit range.
+COLUMN_RULES: dict[str, list[tuple[str, str, int | None]]] = {
     "territories": [
-        _not_null("name"),
-        _too_long("name", NAME_MAX),
-        _not_null("country_region_code"),
-        _too_long("country_region_code", CODE_MAX),
+        ("name", "not_null", None),
+        ("name", "too_long", NAME_MAX),
+        ("country_region_code", "not_null", None),
+        ("country_region_code", "too_long", CODE_MAX),
     ],
     "customer_accounts": [],
-    "product_catalog": [_not_null("name"), _too_long("name", NAME_MAX)],
-    "order_headers": [_not_null("customer_id"), _not_null("total_due"), _not_null("order_date")],
+    "product_catalog": [("name", "not_null", None), ("name", "too_long", NAME_MAX)],
+    "order_headers": [("customer_id", "not_null", None), ("total_due", "not_null", None), ("order_date", "not_null", None)],
     "order_lines": [
-        _not_null("order_id"),
-        _not_null("product_id"),
-        _not_null("order_qty"),
-        ("order_qty", "out_of_range", ~F.col("order_qty").between(QTY_MIN, QTY_MAX)),
+        ("order_id", "not_null", None),
+        ("product_id", "not_null", None),
+        ("order_qty", "not_null", None),
+        ("order_qty", "out_of_range", None),
     ],
 }
 
+
+def rule_violated(column: str, rule: str, limit: int | None) -> Column:
+    """True where the row breaks the rule; never NULL."""
+    c = F.col(column)
+    if rule == "not_null":
+        broken = c.isNull()
+    elif rule == "too_long":
+        broken = F.char_length(c) > limit
+    elif rule == "out_of_range":
+        broken = ~c.between(QTY_MIN, QTY_MAX)
+    else:
+        raise ValueError(f"unknown rule {rule}")
+    return F.coalesce(broken, F.lit(False))
+
+
 KEYS = {
     "territories": "territory_id",
     "customer_accounts": "customer_id",
@@ -97,8 +106,8 @@ def rule_flags(df: DataFrame, table: str) -> DataFrame:
     if not rules:
         return df.withColumn("__broken", F.array().cast("array<struct<column_name:string,rule:string>>"))
     hits = [
-        F.when(F.coalesce(pred, F.lit(False)), F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
-        for col, rule, pred in rules
+        F.when(rule_violated(col, rule, limit), F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
+        for col, rule, limit in rules
     ]
     return df.withColumn("__broken", F.filter(F.array(*hits), lambda x: x.isNotNull()))
 
