@@ -18,6 +18,7 @@ from termledger.operators.versions import current_versions, split_at, upsert
 from termledger.sources.feeds import Feeds, read_feeds
 from termledger.functions.calendar import calendar_span
 from termledger.functions.dates import require_quarter_start
+from termledger.sources.store import stage
 
 REPORT_BEGIN, REPORT_END = "2023-01-01", "2023-12-31"
 LAST_QUARTER_BEGIN, LAST_QUARTER_END = "2024-04-01", "2024-06-30"
@@ -31,15 +32,21 @@ def _ledger(feeds: Feeds) -> Ledger:
 
 
 def _backfilled(feeds: Feeds) -> tuple[Ledger, DataFrame]:
+    """The loaded ledger and its backfilled orders, staged once for the branches that read them.
+
+    Staging writes each table once below the checkpoint root; without it each
+    branch of a report would recompute the load with its own column pruning.
+    """
     ledger = load_ledger(feeds)
-    return ledger, terms.backfill_terms(ledger.orders, ledger.holidays)
+    orders = stage(ledger.orders, "ledger-orders")
+    return ledger.replace(orders=orders), stage(terms.backfill_terms(orders, ledger.holidays), "backfill")
 
 
 def backfill_before_cutoff(feeds: Feeds, cutoff) -> tuple[Ledger, DataFrame, DataFrame]:
     """The ledger backfilled from receipts recorded up to `cutoff`, and the later receipts."""
     early, late = split_at(feeds.payment_receipts, "recorded_at", cutoff)
-    ledger = load_ledger(feeds.replace(payment_receipts=early))
-    return ledger, terms.backfill_terms(ledger.orders, ledger.holidays), late
+    ledger, old = _backfilled(feeds.replace(payment_receipts=early))
+    return ledger, old, late
 
 
 def corrected_ledger(feeds: Feeds, cutoff=RECEIPT_CUTOFF) -> tuple[Ledger, DataFrame]:
@@ -146,8 +153,7 @@ def payment_correction_refresh(spark: SparkSession, path: str, cutoff=RECEIPT_CU
 def late_order_refresh(spark: SparkSession, path: str, cutoff=HEADER_CUTOFF) -> DataFrame:
     feeds = read_feeds(spark, path)
     early, late = split_at(feeds.order_headers, "modified_date", cutoff)
-    ledger = load_ledger(feeds.replace(order_headers=early))
-    old = terms.backfill_terms(ledger.orders, ledger.holidays)
+    ledger, old = _backfilled(feeds.replace(order_headers=early))
     return refresh.late_order_refresh(
         old,
         current_versions(early, "order_id"),
