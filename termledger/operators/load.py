@@ -160,16 +160,22 @@ def valid_headers(current_headers: DataFrame, valid_customer_ids: DataFrame) ->
     return _split(flagged, "order_headers")
 
 
-def load_ledger(feeds: Feeds) -> Ledger:
-    """Typed ledger tables from raw feeds; see the module docstring for the rules."""
-    terr, terr_bad = _split(rule_flags(feeds.territories, "territories"), "territories")
+def valid_dimensions(territories: DataFrame, customer_accounts: DataFrame):
+    """Valid territories and customers, and their quarantine entries."""
+    terr, terr_bad = _split(rule_flags(territories, "territories"), "territories")
     cust, cust_bad = _split(
         with_parent_check(
-            rule_flags(feeds.customer_accounts, "customer_accounts"), "territory_id", terr.select("territory_id"),
+            rule_flags(customer_accounts, "customer_accounts"), "territory_id", terr.select("territory_id"),
             "territory_id",
         ),
         "customer_accounts",
     )
+    return terr, terr_bad, cust, cust_bad
+
+
+def load_ledger(feeds: Feeds) -> Ledger:
+    """Typed ledger tables from raw feeds; see the module docstring for the rules."""
+    terr, terr_bad, cust, cust_bad = valid_dimensions(feeds.territories, feeds.customer_accounts)
     prod, prod_bad = _split(rule_flags(feeds.product_catalog, "product_catalog"), "product_catalog")
 
     headers, head_bad = valid_headers(current_versions(feeds.order_headers, "order_id"), cust.select("customer_id"))

@@ -112,3 +112,49 @@ def ledger_snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return o.join(n, "order_id").where(~same).select(
         "order_id", "customer_id", "old_term", "new_term", "old_due_date", "new_due_date", "old_date_paid", "new_date_paid"
     )
+
+
+def apply_feed_changes(
+    ledger: DataFrame,
+    current_headers: DataFrame,
+    new_headers: DataFrame,
+    valid_customer_ids: DataFrame,
+    all_receipts: DataFrame,
+    new_receipts: DataFrame,
+    holidays: DataFrame,
+) -> DataFrame:
+    """Fold a batch of new header rows and receipts into a backfilled ledger.
+
+    `current_headers` are the raw header rows seen before the batch (any
+    versions), `all_receipts` every receipt seen including the batch. Header
+    changes replace their orders; receipts set paid dates by the latest
+    receipt over all seen, whatever order they arrived in. Each touched
+    customer is then recomputed from the first quarter any change reaches.
+    """
+    touched = new_headers.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    merged = current_versions(
+        current_headers.join(touched, "order_id", "left_semi").unionByName(new_headers), "order_id"
+    )
+    new_valid, _ = valid_headers(merged, valid_customer_ids)
+    paid_all = paid_dates(all_receipts)
+    new_rows = ledger_orders_from_headers(new_valid, paid_all)
+    old_rows = ledger.join(touched, "order_id", "left_semi")
+    base = ledger.join(touched, "order_id", "left_anti").unionByName(new_rows)
+
+    paid_orders = new_receipts.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    latest = paid_all.join(paid_orders, "order_id", "left_semi").withColumnRenamed("date_paid", "__new_paid")
+    joined = base.join(latest, "order_id", "left")
+    moved = F.col("__new_paid").isNotNull() & ~F.col("__new_paid").eqNullSafe(F.col("date_paid"))
+    applied = joined.withColumns(
+        {"date_paid": F.coalesce(F.col("__new_paid"), F.col("date_paid")), "__changed": moved}
+    ).drop("__new_paid")
+
+    qi = quarter_index(F.col("order_date"))
+    starts = (
+        old_rows.select("customer_id", qi.alias("from_qi"))
+        .unionByName(new_rows.select("customer_id", qi.alias("from_qi")))
+        .unionByName(applied.where("__changed").select("customer_id", (qi + 1).alias("from_qi")))
+        .groupBy("customer_id")
+        .agg(F.min("from_qi").alias("from_qi"))
+    )
+    return refresh_from(applied.select(*LEDGER_COLUMNS), holidays, starts)
