@@ -359,3 +359,27 @@ def approx_overdue_days_quantiles(spark: SparkSession, path: str, begin="2021-01
 def approx_product_heavy_hitters(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     ledger = _ledger(read_feeds(spark, path))
     return approx.approx_product_heavy_hitters(ledger.orders, ledger.lines, begin, end)
+
+
+# Models ------------------------------------------------------------------
+
+
+def late_payment_classifier(spark: SparkSession, path: str, as_of="2024-09-30") -> DataFrame:
+    """Open orders scored by their chance of being paid late or not at all."""
+    from termledger.operators import models
+
+    return models.late_payment_scores(term_backfill(spark, path), as_of)
+
+
+def payment_delay_forecast(spark: SparkSession, path: str, as_of="2024-09-30", since=LAST_QUARTER_BEGIN) -> DataFrame:
+    """Forecast days to payment of the orders placed since a date, from earlier payments."""
+    from termledger.operators import models
+
+    return models.payment_delay_forecast(term_backfill(spark, path), as_of, since)
+
+
+def customer_payment_segments(spark: SparkSession, path: str, as_of="2024-09-30", k: int = 4) -> DataFrame:
+    """Customers grouped into payment-habit segments over all quarters."""
+    from termledger.operators import models
+
+    return models.customer_payment_segments(term_backfill(spark, path), as_of, k)
