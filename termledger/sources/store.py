@@ -43,3 +43,120 @@ def read_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read ledger orders written by `write_orders`, with the declared schema."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields])
+
+
+class LedgerStore:
+    """Versioned ledger tables below `root`, each version written once.
+
+    Version N lives in `root/v=N`. Its order headers are partitioned by order
+    quarter, and a version writes only the quarters whose rows it changes; its
+    manifest (`root/v=N/_manifest`, one row per quarter naming the version that
+    holds it, plus the backfill progress) is written last and marks the
+    version committed. Readers take the newest committed version, so a writer
+    never overwrites what a reader is reading, and a stopped writer leaves an
+    uncommitted folder that nobody reads. Other tables (lines, dimensions,
+    holidays, quarantine) are written whole when a version supplies them and
+    are otherwise inherited from the version that last wrote them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # Reading ---------------------------------------------------------------
+
+    def versions(self) -> list[int]:
+        from termledger.sources.fs import child_dirs, exists
+
+        out = []
+        for name in child_dirs(self.spark, self.root):
+            if name.startswith("v=") and exists(self.spark, f"{self.root}/{name}/_manifest/_SUCCESS"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def manifest(self, version: int | None = None) -> list:
+        version = self.latest() if version is None else version
+        if version is None:
+            return []
+        # One row per quarter and table: small and bounded by the calendar.
+        return self.spark.read.parquet(f"{self.root}/v={version}/_manifest").collect()
+
+    def progress(self, version: int | None = None):
+        """The last quarter start processed by the backfill that wrote the version, if any."""
+        rows = [r for r in self.manifest(version) if r.table == "_progress"]
+        return rows[0].quarter if rows else None
+
+    def read_orders(self, version: int | None = None) -> DataFrame:
+        rows = [r for r in self.manifest(version) if r.table == "orders"]
+        if not rows:
+            return self.spark.createDataFrame([], LEDGER_ORDER)
+        paths = [f"{self.root}/v={r.version}/orders/{QUARTER_COLUMN}={r.quarter.isoformat()}" for r in rows]
+        return self.spark.read.schema(LEDGER_ORDER).parquet(*paths)
+
+    def read_table(self, name: str, version: int | None = None) -> DataFrame:
+        rows = [r for r in self.manifest(version) if r.table == name]
+        if not rows:
+            raise FileNotFoundError(f"table {name} is not in the ledger store {self.root}")
+        return self.spark.read.parquet(f"{self.root}/v={rows[0].version}/{name}")
+
+    # Writing ---------------------------------------------------------------
+
+    def commit(
+        self,
+        orders: DataFrame | None = None,
+        quarters: list | None = None,
+        tables: dict[str, DataFrame] | None = None,
+        progress=None,
+    ) -> int:
+        """Write a new version and return its number.
+
+        `orders` replaces the quarters listed in `quarters` (all quarters it
+        holds when None); other quarters are inherited. `tables` replaces
+        whole tables. `progress` records the last processed quarter start.
+        """
+        import datetime as _dt
+
+        base = self.latest()
+        version = (base or 0) + 1
+        folder = f"{self.root}/v={version}"
+        inherited = {(r.table, r.quarter): r.version for r in self.manifest(base)} if base else {}
+        inherited.pop(("_progress", None), None)
+        inherited = {k: v for k, v in inherited.items() if k[0] != "_progress"}
+        if orders is not None:
+            keyed = orders.withColumn(QUARTER_COLUMN, F.trunc("order_date", "quarter"))
+            if quarters is not None:
+                wanted = sorted(set(quarters))
+                keyed = keyed.where(F.col(QUARTER_COLUMN).isin(wanted))
+            out = keyed.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields], QUARTER_COLUMN)
+            out.repartition(QUARTER_COLUMN).write.mode("overwrite").partitionBy(QUARTER_COLUMN).parquet(
+                f"{folder}/orders"
+            )
+            written = quarters
+            if written is None:
+                written = [
+                    r[0] for r in self.spark.read.parquet(f"{folder}/orders").select(QUARTER_COLUMN).distinct().collect()
+                ]
+                inherited = {k: v for k, v in inherited.items() if k[0] != "orders"}
+            from termledger.sources.fs import exists
+
+            for q in written:
+                q = q if isinstance(q, _dt.date) else _dt.date.fromisoformat(str(q))
+                if exists(self.spark, f"{folder}/orders/{QUARTER_COLUMN}={q.isoformat()}"):
+                    inherited[("orders", q)] = version
+                else:
+                    inherited.pop(("orders", q), None)
+        for name, df in (tables or {}).items():
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+            inherited[(name, None)] = version
+        rows = [(t, q, v) for (t, q), v in sorted(inherited.items(), key=lambda kv: (kv[0][0], str(kv[0][1])))]
+        if progress is not None:
+            from termledger.functions.dates import as_date
+
+            rows.append(("_progress", as_date(progress), version))
+        manifest = self.spark.createDataFrame(rows, "table string, quarter date, version int")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_manifest")
+        return version

@@ -1,0 +1,79 @@
+"""Writing jobs: versions never overwrite what is read, backfills resume, refreshes touch few quarters."""
+
+import os
+import tempfile
+
+import pytest
+
+from compare import multiset_diff, spark_rows
+from termledger.operators.versions import split_at
+from termledger.plans import jobs
+from termledger.plans.runs import run_backfill, run_late_order_refresh, run_ledger_load, run_payment_refresh
+from termledger.sources.feeds import read_feeds
+from termledger.sources.store import LedgerStore
+
+
+def same(a, b):
+    left, right = multiset_diff(spark_rows(a.select(*b.columns)), spark_rows(b))
+    assert not left and not right, (left, right)
+
+
+@pytest.fixture()
+def sample(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+def test_backfill_resumes_after_a_stop(spark, sample):
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="store-"))
+    run_ledger_load(read_feeds(spark, sample), store)
+    run_backfill(store, quarters_per_step=3, max_steps=2)
+    assert store.progress().isoformat() == "2022-07-01"
+    run_backfill(store, quarters_per_step=3)
+    expected = jobs.term_backfill(spark, sample)
+    same(store.read_orders(), expected)
+    # Rerunning over its own output changes nothing and writes nothing.
+    before = store.latest()
+    run_backfill(store, quarters_per_step=3)
+    assert store.latest() == before
+    same(store.read_orders(), expected)
+
+
+def test_payment_refresh_rewrites_only_changed_quarters(spark, sample):
+    feeds = read_feeds(spark, sample)
+    early, late = split_at(feeds.payment_receipts, "recorded_at", "2024-06-30 23:59:59")
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="store-"))
+    run_ledger_load(feeds.replace(payment_receipts=early), store)
+    run_backfill(store)
+    base = store.latest()
+    version = run_payment_refresh(store, late)
+    same(store.read_orders(), jobs.term_backfill(spark, sample))
+    rows = [r for r in store.manifest(version) if r.table == "orders"]
+    rewritten = {r.quarter for r in rows if r.version == version}
+    assert rewritten and len(rewritten) < len(rows)
+    assert all(r.version <= base for r in rows if r.quarter not in rewritten)
+
+
+def test_late_order_refresh_equals_full_backfill_and_reapplies_cleanly(spark, sample):
+    feeds = read_feeds(spark, sample)
+    early, late = split_at(feeds.order_headers, "modified_date", "2024-03-31 23:59:59")
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="store-"))
+    run_ledger_load(feeds.replace(order_headers=early), store)
+    run_backfill(store)
+    run_late_order_refresh(store, late, feeds.payment_receipts)
+    expected = jobs.term_backfill(spark, sample)
+    same(store.read_orders(), expected)
+    run_late_order_refresh(store, late, feeds.payment_receipts)
+    same(store.read_orders(), expected)
+
+
+def test_load_refuses_when_asked_and_violations_exist(spark, sample):
+    from termledger.operators.checks import ledger_integrity_report
+
+    feeds = read_feeds(spark, sample)
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="store-"))
+    report = ledger_integrity_report(feeds)
+    with pytest.raises(ValueError):
+        run_ledger_load(feeds, store, report=report, fail_on_violations=True)
+    assert store.latest() is None
+    run_ledger_load(feeds, store, report=report)
+    assert store.read_table("violations").count() == report.count()
