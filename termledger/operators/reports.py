@@ -167,6 +167,32 @@ def unpaid_orders(ledger: DataFrame, as_of) -> DataFrame:
     )
 
 
+AGING_BUCKETS = [("current_value", None, 0), ("due_1_30", 1, 30), ("due_31_60", 31, 60), ("due_61_90", 61, 90), ("due_over_90", 91, None)]
+
+
+def receivables_aging(ledger: DataFrame, as_of) -> DataFrame:
+    """Open receivables per customer as of a date, split by days past due.
+
+    One row per customer with unpaid orders placed on or before `as_of`:
+    open_orders, open_value, and the open value not yet due (current_value) or
+    1-30, 31-60, 61-90 and over 90 days past due. Conditional sums in one
+    aggregation, so the buckets cost no extra shuffle.
+    """
+    open_ = unpaid_orders(ledger, as_of)
+    days = F.col("days_past_due")
+    sums = []
+    for name, lo, hi in AGING_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days <= hi)
+        sums.append(F.coalesce(F.sum(F.when(cond, F.col("total_due"))), F.lit(0)).cast(WIDE_MONEY).alias(name))
+    return open_.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("open_orders"), F.sum("total_due").cast(WIDE_MONEY).alias("open_value"), *sums
+    )
+
+
 def payment_behaviour_by_quarter(ledger: DataFrame) -> DataFrame:
     """Per quarter and term: orders paid early, on the due date, late and not at all."""
     paid, due = F.col("date_paid"), F.col("due_date")

@@ -223,6 +223,11 @@ def unpaid_orders(spark: SparkSession, path: str, as_of="2024-09-30") -> DataFra
     return reports.unpaid_orders(term_backfill(spark, path), as_of)
 
 
+def receivables_aging(spark: SparkSession, path: str, as_of="2024-09-30") -> DataFrame:
+    """Open receivables per customer, split into days-past-due buckets as of a date."""
+    return reports.receivables_aging(term_backfill(spark, path), as_of)
+
+
 def payment_behaviour_by_quarter(spark: SparkSession, path: str) -> DataFrame:
     return reports.payment_behaviour_by_quarter(term_backfill(spark, path))
 
