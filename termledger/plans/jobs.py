@@ -9,7 +9,6 @@ reporting ranges of the ledger (orders from 2021 to mid-2024).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termledger.operators import approx, checks, maintenance, refresh, reports, terms
 from termledger.operators.load import Ledger, load_ledger

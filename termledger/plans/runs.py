@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termledger.functions.dates import as_date, quarter_index_of, quarter_start_of_index
@@ -20,7 +20,7 @@ from termledger.operators.checks import assert_clean
 from termledger.operators.load import load_ledger
 from termledger.operators.versions import current_versions, upsert
 from termledger.sources.feeds import Feeds
-from termledger.sources.store import LedgerStore, QUARTER_COLUMN
+from termledger.sources.store import LedgerStore, stage
 
 
 def run_ledger_load(feeds: Feeds, store: LedgerStore, report: DataFrame | None = None, fail_on_violations: bool = False) -> int:
@@ -95,27 +95,33 @@ def run_backfill(
 
 
 def changed_quarters(old: DataFrame, new: DataFrame) -> list[dt.date]:
-    """Quarters holding a row that differs between two ledgers (added, removed or changed)."""
-    cols = [c for c in old.columns]
-    diff = old.select(*cols).exceptAll(new.select(*cols)).unionByName(new.select(*cols).exceptAll(old.select(*cols)))
+    """Quarters holding an order that was added, removed or changed between two ledgers.
+
+    One full outer join on order_id with NULL-safe comparisons; an order that
+    moved between quarters marks both.
+    """
+    o = old.select(*[F.col(c).alias(f"o_{c}") for c in old.columns])
+    n = new.select(*[F.col(c).alias(f"n_{c}") for c in old.columns])
+    joined = o.join(n, F.col("o_order_id") == F.col("n_order_id"), "full_outer")
+    same = F.lit(True)
+    for c in old.columns:
+        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
+    diff = joined.where(~same)
+    quarters = diff.select(F.explode(F.array(F.trunc("o_order_date", "quarter"), F.trunc("n_order_date", "quarter"))).alias("q"))
     # One row per quarter: small and bounded by the calendar.
-    return sorted(r[0] for r in diff.select(F.trunc("order_date", "quarter")).distinct().collect())
+    return sorted(r.q for r in quarters.where(F.col("q").isNotNull()).distinct().collect())
 
 
 def run_payment_refresh(store: LedgerStore, later_receipts: DataFrame) -> int:
     """Apply receipts recorded after the stored ledger was built and refresh the quarters they reach."""
     old = store.read_orders()
     new = refresh.payment_correction_refresh(old, store.read_table("holidays"), later_receipts)
-    from termledger.sources.store import stage
-
     new = stage(new, "payment-refresh")
     return store.commit(orders=new, quarters=changed_quarters(old, new), progress=store.progress())
 
 
 def run_late_order_refresh(store: LedgerStore, later_headers: DataFrame, receipts: DataFrame) -> int:
     """Merge later header versions into the stored ledger and refresh the quarters they reach."""
-    from termledger.sources.store import stage
-
     old = store.read_orders()
     current = store.read_table("current_headers")
     new = refresh.late_order_refresh(
