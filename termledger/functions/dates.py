@@ -75,3 +75,9 @@ def lit_date(value) -> Column:
 
 def lit_timestamp_ntz(value) -> Column:
     return F.lit(as_timestamp(value)).cast("timestamp_ntz")
+
+
+def previous_quarter_bounds(c: Column) -> tuple[Column, Column]:
+    """First and last day of the calendar quarter before the one holding the date."""
+    start = F.trunc(c, "quarter")
+    return F.add_months(start, -3), F.date_sub(start, 1)

@@ -173,21 +173,16 @@ def valid_dimensions(territories: DataFrame, customer_accounts: DataFrame):
     return terr, terr_bad, cust, cust_bad
 
 
-def load_ledger(feeds: Feeds) -> Ledger:
-    """Typed ledger tables from raw feeds; see the module docstring for the rules."""
-    terr, terr_bad, cust, cust_bad = valid_dimensions(feeds.territories, feeds.customer_accounts)
-    prod, prod_bad = _split(rule_flags(feeds.product_catalog, "product_catalog"), "product_catalog")
-
-    headers, head_bad = valid_headers(current_versions(feeds.order_headers, "order_id"), cust.select("customer_id"))
-
-    lines_cur = current_versions(feeds.order_lines, "detail_id")
-    flagged = rule_flags(lines_cur, "order_lines")
-    flagged = with_parent_check(flagged, "order_id", headers.select("order_id"), "order_id")
-    flagged = with_parent_check(flagged, "product_id", prod.select("product_id"), "product_id")
-    lines, line_bad = _split(flagged, "order_lines")
+def load_lines(order_lines: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid current lines in the ledger's line schema, and their quarantine entries.
 
-    orders = ledger_orders_from_headers(headers, paid_dates(feeds.payment_receipts))
-    ledger_lines = lines.select(
+    `order_ids` and `product_ids` are the keys of valid orders and products.
+    """
+    flagged = rule_flags(current_versions(order_lines, "detail_id"), "order_lines")
+    flagged = with_parent_check(flagged, "order_id", order_ids, "order_id")
+    flagged = with_parent_check(flagged, "product_id", product_ids, "product_id")
+    lines, bad = _split(flagged, "order_lines")
+    typed = lines.select(
         "detail_id",
         "order_id",
         "product_id",
@@ -195,6 +190,18 @@ def load_ledger(feeds: Feeds) -> Ledger:
         "unit_price",
         "line_total",
     )
+    return typed, bad
+
+
+def load_ledger(feeds: Feeds) -> Ledger:
+    """Typed ledger tables from raw feeds; see the module docstring for the rules."""
+    terr, terr_bad, cust, cust_bad = valid_dimensions(feeds.territories, feeds.customer_accounts)
+    prod, prod_bad = _split(rule_flags(feeds.product_catalog, "product_catalog"), "product_catalog")
+
+    headers, head_bad = valid_headers(current_versions(feeds.order_headers, "order_id"), cust.select("customer_id"))
+
+    ledger_lines, line_bad = load_lines(feeds.order_lines, headers.select("order_id"), prod.select("product_id"))
+    orders = ledger_orders_from_headers(headers, paid_dates(feeds.payment_receipts))
     quarantine = reduce(DataFrame.unionByName, [terr_bad, cust_bad, prod_bad, head_bad, line_bad])
     return Ledger(
         territories=terr,

@@ -23,6 +23,40 @@ def assign_surrogate_keys(existing: DataFrame, added: DataFrame, key: str, order
     return joined.withColumn(key, F.col("__base") + F.col("__n")).drop("__base", "__n", "__one")
 
 
+def load_holidays(spark, dates, existing: DataFrame | None = None) -> DataFrame:
+    """A holiday table from literal dates: one row per distinct date, ids numbered in date order.
+
+    With `existing`, its ids are kept and new dates are numbered after its largest id.
+    """
+    base = existing if existing is not None else spark.createDataFrame([], "holiday_id long, holiday_date date")
+    return holiday_table_build(base, list(dates))
+
+
+def apply_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add each absent column of `defaults` with its value; present columns, NULLs included, stay.
+
+    A value may be a Python literal (for example an `as_of` timestamp, so that
+    reruns repeat) or a Column such as `F.localtimestamp()`.
+    """
+    from pyspark.sql import Column
+
+    missing = {
+        name: (value if isinstance(value, Column) else F.lit(value))
+        for name, value in defaults.items()
+        if name not in df.columns
+    }
+    return df.withColumns(missing) if missing else df
+
+
+def update_where(df: DataFrame, condition, assignments: dict) -> DataFrame:
+    """Set columns on rows matching `condition` and leave the other rows as they are."""
+    cond = F.coalesce(condition, F.lit(False))
+    return df.withColumns(
+        {name: F.when(cond, value if not isinstance(value, (int, float, str)) else F.lit(value)).otherwise(F.col(name))
+         for name, value in assignments.items()}
+    )
+
+
 def holiday_table_build(holiday_calendar: DataFrame, extra: list | tuple = ()) -> DataFrame:
     """One row per distinct non-null holiday date, keeping the smallest supplied id.
 

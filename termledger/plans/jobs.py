@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termledger.operators import approx, checks, maintenance, refresh, reports, terms
-from termledger.operators.load import Ledger, load_ledger
+from termledger.operators.load import Ledger, load_ledger, load_lines
 from termledger.operators.payments import current_payment_dates as _current_payment_dates
 from termledger.operators.versions import current_versions, split_at, upsert
 from termledger.sources.feeds import Feeds, read_feeds
@@ -38,7 +38,10 @@ def _backfilled(feeds: Feeds) -> tuple[Ledger, DataFrame]:
     """
     ledger = load_ledger(feeds)
     orders = stage(ledger.orders, "ledger-orders")
-    return ledger.replace(orders=orders), stage(terms.backfill_terms(orders, ledger.holidays), "backfill")
+    # Lines are checked against the staged orders, so the header load is not run again for them.
+    lines, _ = load_lines(feeds.order_lines, orders.select("order_id"), ledger.products.select("product_id"))
+    backfilled = stage(terms.backfill_terms(orders, ledger.holidays), "backfill")
+    return ledger.replace(orders=orders, lines=lines), backfilled
 
 
 def backfill_before_cutoff(feeds: Feeds, cutoff) -> tuple[Ledger, DataFrame, DataFrame]:
