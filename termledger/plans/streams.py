@@ -15,7 +15,7 @@ from termledger.operators.load import valid_dimensions
 from termledger.session import fresh_work_dir
 from termledger.sources.feeds import read_feeds
 from termledger.streaming import intake
-from termledger.streaming.ledger_stream import LedgerMaintainer, read_latest, start_ledger_stream
+from termledger.streaming.ledger_stream import LedgerMaintainer, read_ledger, read_overdue, start_ledger_stream
 from termledger.streaming.sources import feed_stream
 
 
@@ -84,7 +84,7 @@ def streaming_term_assignment(spark: SparkSession, path: str) -> DataFrame:
         spark, path, _feed_file(path, "order_headers"), _feed_file(path, "payment_receipts"),
         fresh_work_dir(spark, "ledger-stream"),
     )
-    return read_latest(spark, root, "ledger")
+    return read_ledger(spark, root)
 
 
 def streaming_overdue_monitor(spark: SparkSession, path: str, begin="2021-01-01", end="2024-06-30") -> DataFrame:
@@ -93,4 +93,4 @@ def streaming_overdue_monitor(spark: SparkSession, path: str, begin="2021-01-01"
         spark, path, _feed_file(path, "order_headers"), _feed_file(path, "payment_receipts"),
         fresh_work_dir(spark, "overdue-stream"), overdue_range=(begin, end),
     )
-    return read_latest(spark, root, "overdue")
+    return read_overdue(spark, root, begin, end)

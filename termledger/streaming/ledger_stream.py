@@ -3,13 +3,16 @@
 Both feeds are read as streams and unioned into one tagged stream, so a single
 `foreachBatch` writer owns the ledger. Each micro-batch appends its raw rows
 to a header log and a receipt log (`<root>/headers/epoch=N`,
-`<root>/receipts/epoch=N`), folds them into the previous ledger snapshot with
+`<root>/receipts/epoch=N`), folds them into the latest ledger version with
 `apply_feed_changes` (which recomputes only the touched customers, from the
 first quarter a change reaches, so a late order or correction revises every
-later quarter it cascades into), and writes the result as a new snapshot
-`<root>/ledger/epoch=N`. A retried batch rewrites its own folders and reads
-only earlier epochs, so replays change nothing; the stream checkpoint makes a
-restart resume at the first unprocessed batch.
+later quarter it cascades into), and commits a new version of the
+`LedgerStore` at `<root>/ledger` that rewrites only the quarters whose rows
+changed. The overdue orders of those quarters are written to
+`<root>/overdue/epoch=N` as the batch's revisions. A retried batch rewrites
+its own log folders and reapplies changes that are idempotent (newest header
+version wins, latest receipt wins), so replays change nothing; the stream
+checkpoint makes a restart resume at the first unprocessed batch.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termledger.operators import reports
 from termledger.operators.refresh import apply_feed_changes
-from termledger.schema import LEDGER_ORDER, ORDER_HEADERS, PAYMENT_RECEIPTS
+from termledger.plans.runs import changed_quarters
+from termledger.schema import ORDER_HEADERS, PAYMENT_RECEIPTS
 from termledger.sources.fs import committed_versions
+from termledger.sources.store import LedgerStore, stage
 
 
 def tagged_stream(headers: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -57,11 +62,8 @@ class LedgerMaintainer:
         paths = [f"{self.root}/{name}/epoch={v}" for v in versions]
         return spark.read.schema(schema).parquet(*paths)
 
-    def previous_ledger(self, spark: SparkSession, before: int) -> DataFrame:
-        versions = [v for v in committed_versions(spark, f"{self.root}/ledger") if v < before]
-        if not versions:
-            return spark.createDataFrame([], LEDGER_ORDER)
-        return spark.read.schema(LEDGER_ORDER).parquet(f"{self.root}/ledger/epoch={versions[-1]}")
+    def store(self, spark: SparkSession) -> LedgerStore:
+        return LedgerStore(spark, f"{self.root}/ledger")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -73,20 +75,28 @@ class LedgerMaintainer:
         new_receipts = spark.read.schema(PAYMENT_RECEIPTS).parquet(f"{self.root}/receipts/epoch={epoch_id}")
         seen_headers = self._log(spark, "headers", ORDER_HEADERS, epoch_id)
         seen_receipts = self._log(spark, "receipts", PAYMENT_RECEIPTS, epoch_id).unionByName(new_receipts)
-        ledger = apply_feed_changes(
-            self.previous_ledger(spark, epoch_id),
-            seen_headers,
-            new_headers,
-            self.valid_customer_ids,
-            seen_receipts,
-            new_receipts,
-            self.holidays,
+        store = self.store(spark)
+        previous = store.read_orders()
+        ledger = stage(
+            apply_feed_changes(
+                previous,
+                seen_headers,
+                new_headers,
+                self.valid_customer_ids,
+                seen_receipts,
+                new_receipts,
+                self.holidays,
+            ),
+            "ledger-batch",
         )
-        ledger.write.mode("overwrite").parquet(f"{self.root}/ledger/epoch={epoch_id}")
+        quarters = changed_quarters(previous, ledger)
+        if quarters:
+            store.commit(orders=ledger, quarters=quarters)
         if self.overdue_range is not None:
-            stored = spark.read.schema(LEDGER_ORDER).parquet(f"{self.root}/ledger/epoch={epoch_id}")
-            overdue = reports.overdue_payments(stored, *self.overdue_range)
-            overdue.write.mode("overwrite").parquet(f"{self.root}/overdue/epoch={epoch_id}")
+            revised = ledger.where(F.trunc("order_date", "quarter").isin(quarters)) if quarters else ledger.limit(0)
+            reports.overdue_payments(revised, *self.overdue_range).write.mode("overwrite").parquet(
+                f"{self.root}/overdue/epoch={epoch_id}"
+            )
 
 
 def start_ledger_stream(
@@ -103,9 +113,11 @@ def start_ledger_stream(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, root: str, table: str = "ledger") -> DataFrame:
-    """The newest committed snapshot of `table` below `root`."""
-    versions = committed_versions(spark, f"{root.rstrip('/')}/{table}")
-    if not versions:
-        raise FileNotFoundError(f"no committed {table} snapshot below {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}/epoch={versions[-1]}")
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The latest committed ledger maintained below `root`."""
+    return LedgerStore(spark, f"{root.rstrip('/')}/ledger").read_orders()
+
+
+def read_overdue(spark: SparkSession, root: str, begin, end) -> DataFrame:
+    """The current overdue set of the maintained ledger."""
+    return reports.overdue_payments(read_ledger(spark, root), begin, end)

@@ -74,8 +74,33 @@ def test_ledger_stream_equals_backfill(spark, data_root, work):
     root = streams.run_ledger_stream(
         spark, sample, heads, pays, os.path.join(work, "state"), max_files=1, overdue_range=("2021-01-01", "2024-06-30")
     )
-    from termledger.streaming.ledger_stream import read_latest
+    from termledger.sources.store import LedgerStore
+    from termledger.streaming.ledger_stream import read_ledger, read_overdue
 
     backfill = jobs.term_backfill(spark, sample)
-    same(read_latest(spark, root, "ledger"), backfill)
-    same(read_latest(spark, root, "overdue"), reports.overdue_payments(backfill, "2021-01-01", "2024-06-30"))
+    same(read_ledger(spark, root), backfill)
+    same(read_overdue(spark, root, "2021-01-01", "2024-06-30"), reports.overdue_payments(backfill, "2021-01-01", "2024-06-30"))
+    # A late correction for an order of the last quarter rewrites that quarter only.
+    import datetime as dt
+
+    import pyarrow as pa
+
+    target = backfill.where("order_date >= '2024-04-01' and date_paid is not null").orderBy("order_id").first()
+    # A made-up correcting receipt, recorded after the feed ends.
+    late = pa.table(
+        {
+            "receipt_id": pa.array([10**12], pa.int64()),
+            "order_id": pa.array([target.order_id], pa.int64()),
+            "paid_date": pa.array([target.date_paid + dt.timedelta(days=30)], pa.date32()),
+            "recorded_at": pa.array([dt.datetime(2024, 12, 1)], pa.timestamp("us")),
+        }
+    )
+    pq.write_table(late, os.path.join(pays, "part-999.parquet"))
+    store = LedgerStore(spark, os.path.join(root, "ledger"))
+    before = store.latest()
+    streams.run_ledger_stream(spark, sample, heads, pays, os.path.join(work, "state"), max_files=1)
+    rows = [r for r in store.manifest() if r.table == "orders"]
+    rewritten = {r.quarter.isoformat() for r in rows if r.version > before}
+    assert rewritten == {"2024-04-01"}
+    got = {r.order_id: r.date_paid for r in read_ledger(spark, root).where(f"order_id = {target.order_id}").collect()}
+    assert got == {target.order_id: target.date_paid + dt.timedelta(days=30)}
