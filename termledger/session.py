@@ -21,6 +21,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a run over `input_bytes` of Parquet on `total_cores` cores.
+
+    Scan splits and shuffle partitions aim at `partition_bytes` each, so a task's
+    data fits in executor memory without spilling, with at least two tasks per
+    core; adaptive execution then coalesces shuffle partitions toward the same
+    size and splits skewed ones.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(app_name: str = "termledger", master: str | None = None, **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
