@@ -18,6 +18,17 @@ from termledger.session import fresh_work_dir
 QUARTER_COLUMN = "order_quarter"
 
 
+def _clustered(orders: DataFrame) -> DataFrame:
+    """Range-partition orders by (quarter, customer, order) before a partitioned write.
+
+    Each task then holds a contiguous slice of one or two quarters, so it writes
+    one or two files of even size; hashing by quarter alone would send a whole
+    quarter to one task, and hashing by customer would pile a hot customer's
+    rows into one.
+    """
+    return orders.repartitionByRange(QUARTER_COLUMN, "customer_id", "order_id")
+
+
 def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write `df` as Parquet to a new folder below the checkpoint root and read it back.
 
@@ -36,7 +47,7 @@ def write_orders(orders: DataFrame, path: str) -> None:
     out = orders.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields]).withColumn(
         QUARTER_COLUMN, F.trunc("order_date", "quarter")
     )
-    out.repartition(QUARTER_COLUMN, "customer_id").write.mode("errorifexists").partitionBy(QUARTER_COLUMN).parquet(path)
+    _clustered(out).write.mode("errorifexists").partitionBy(QUARTER_COLUMN).parquet(path)
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -132,9 +143,7 @@ class LedgerStore:
                 wanted = sorted(set(quarters))
                 keyed = keyed.where(F.col(QUARTER_COLUMN).isin(wanted))
             out = keyed.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields], QUARTER_COLUMN)
-            out.repartition(QUARTER_COLUMN).write.mode("overwrite").partitionBy(QUARTER_COLUMN).parquet(
-                f"{folder}/orders"
-            )
+            _clustered(out).write.mode("overwrite").partitionBy(QUARTER_COLUMN).parquet(f"{folder}/orders")
             written = quarters
             if written is None:
                 written = [
