@@ -114,47 +114,63 @@ def ledger_snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def apply_feed_changes(
+def apply_order_updates(
     ledger: DataFrame,
-    current_headers: DataFrame,
-    new_headers: DataFrame,
+    updates: DataFrame,
     valid_customer_ids: DataFrame,
-    all_receipts: DataFrame,
-    new_receipts: DataFrame,
     holidays: DataFrame,
 ) -> DataFrame:
-    """Fold a batch of new header rows and receipts into a backfilled ledger.
-
-    `current_headers` are the raw header rows seen before the batch (any
-    versions), `all_receipts` every receipt seen including the batch. Header
-    changes replace their orders; receipts set paid dates by the latest
-    receipt over all seen, whatever order they arrived in. Each touched
-    customer is then recomputed from the first quarter any change reaches.
+    """Fold the complete current state of some orders into a backfilled ledger.
+
+    `updates` holds, per touched order_id, its current header version (the
+    order_headers columns, NULL when no header has arrived) and `date_paid`, the
+    paid date of its latest usable receipt so far (NULL when none). An order
+    whose header columns change, appear or become invalid is replaced and its
+    customer recomputed from its old or new quarter, whichever is first; an
+    order whose paid date alone changes keeps its term and due date and its
+    customer is recomputed from the next quarter. Unchanged orders stay.
     """
-    touched = new_headers.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    merged = current_versions(
-        current_headers.join(touched, "order_id", "left_semi").unionByName(new_headers), "order_id"
-    )
-    new_valid, _ = valid_headers(merged, valid_customer_ids)
-    paid_all = paid_dates(all_receipts)
-    new_rows = ledger_orders_from_headers(new_valid, paid_all)
-    old_rows = ledger.join(touched, "order_id", "left_semi")
-    base = ledger.join(touched, "order_id", "left_anti").unionByName(new_rows)
-
-    paid_orders = new_receipts.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    latest = paid_all.join(paid_orders, "order_id", "left_semi").withColumnRenamed("date_paid", "__new_paid")
-    joined = base.join(latest, "order_id", "left")
-    moved = F.col("__new_paid").isNotNull() & ~F.col("__new_paid").eqNullSafe(F.col("date_paid"))
-    applied = joined.withColumns(
-        {"date_paid": F.coalesce(F.col("__new_paid"), F.col("date_paid")), "__changed": moved}
-    ).drop("__new_paid")
+    headers = updates.where(F.col("order_id").isNotNull() & F.col("modified_date").isNotNull()).drop("date_paid")
+    valid, _ = valid_headers(headers, valid_customer_ids)
+    new_rows = ledger_orders_from_headers(valid, updates.select("order_id", "date_paid"))
+    old_rows = ledger.join(updates.select("order_id"), "order_id", "left_semi")
+    o = old_rows.select(*[F.col(c).alias(f"o_{c}") for c in LEDGER_COLUMNS])
+    n = new_rows.select(*[F.col(c).alias(f"n_{c}") for c in LEDGER_COLUMNS])
+    both = o.join(n, F.col("o_order_id") == F.col("n_order_id"), "full_outer")
+    header_cols = ["order_id", "customer_id", "territory_id", "total_due", "order_date"]
+    same_header = F.lit(True)
+    for c in header_cols:
+        same_header = same_header & F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
+    same_paid = F.col("o_date_paid").eqNullSafe(F.col("n_date_paid"))
+    diff = both.where(~same_header | ~same_paid).withColumn("__header_changed", ~same_header)
+
+    def pick(c: str):
+        if c == "date_paid":
+            return F.col("n_date_paid")
+        return F.when(F.col("__header_changed"), F.col(f"n_{c}")).otherwise(F.col(f"o_{c}"))
+
+    replaced = diff.where(F.col("n_order_id").isNotNull()).select(*[pick(c).alias(c) for c in LEDGER_COLUMNS])
+    changed_ids = diff.select(F.coalesce("o_order_id", "n_order_id").alias("order_id"))
+    base = ledger.join(changed_ids, "order_id", "left_anti").unionByName(replaced)
+
+    def q(c: str):
+        return quarter_index(F.col(c))
 
-    qi = quarter_index(F.col("order_date"))
     starts = (
-        old_rows.select("customer_id", qi.alias("from_qi"))
-        .unionByName(new_rows.select("customer_id", qi.alias("from_qi")))
-        .unionByName(applied.where("__changed").select("customer_id", (qi + 1).alias("from_qi")))
+        diff.where("__header_changed AND o_order_id IS NOT NULL").select(
+            F.col("o_customer_id").alias("customer_id"), q("o_order_date").alias("from_qi")
+        )
+        .unionByName(
+            diff.where("__header_changed AND n_order_id IS NOT NULL").select(
+                F.col("n_customer_id").alias("customer_id"), q("n_order_date").alias("from_qi")
+            )
+        )
+        .unionByName(
+            diff.where("NOT __header_changed").select(
+                F.col("n_customer_id").alias("customer_id"), (q("n_order_date") + 1).alias("from_qi")
+            )
+        )
         .groupBy("customer_id")
         .agg(F.min("from_qi").alias("from_qi"))
     )
-    return refresh_from(applied.select(*LEDGER_COLUMNS), holidays, starts)
+    return refresh_from(base, holidays, starts)

@@ -1,18 +1,19 @@
 """A ledger kept current while order headers and receipts stream in.
 
-Both feeds are read as streams and unioned into one tagged stream, so a single
-`foreachBatch` writer owns the ledger. Each micro-batch appends its raw rows
-to a header log and a receipt log (`<root>/headers/epoch=N`,
-`<root>/receipts/epoch=N`), folds them into the latest ledger version with
-`apply_feed_changes` (which recomputes only the touched customers, from the
-first quarter a change reaches, so a late order or correction revises every
-later quarter it cascades into), and commits a new version of the
-`LedgerStore` at `<root>/ledger` that rewrites only the quarters whose rows
-changed. The overdue orders of those quarters are written to
-`<root>/overdue/epoch=N` as the batch's revisions. A retried batch rewrites
-its own log folders and reapplies changes that are idempotent (newest header
-version wins, latest receipt wins), so replays change nothing; the stream
-checkpoint makes a restart resume at the first unprocessed batch.
+Both feeds are read as streams, unioned, and aggregated by order_id in update
+mode: the state store keeps, per order, its newest header version and its
+latest usable receipt (latest recorded_at, then highest receipt_id), so
+re-delivered rows change nothing and rows of any lateness are merged where
+they belong. Each micro-batch therefore carries the complete current state of
+exactly the orders it touched. A single `foreachBatch` writer folds those
+into the latest version of a `LedgerStore` with `apply_order_updates`, which
+recomputes only the touched customers from the first quarter a change
+reaches, so a late order or correction revises every later quarter it
+cascades into, and commits a new version rewriting only the quarters whose
+rows changed. The overdue orders of those quarters are written to
+`<root>/overdue/epoch=N` as the batch's revisions. A replayed batch applies
+the same state again and changes nothing; the stream checkpoint makes a
+restart resume at the first unprocessed batch.
 """
 
 from __future__ import annotations
@@ -22,32 +23,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termledger.operators import reports
-from termledger.operators.refresh import apply_feed_changes
+from termledger.operators.payments import usable_receipts
+from termledger.operators.refresh import apply_order_updates
 from termledger.plans.runs import changed_quarters
-from termledger.schema import ORDER_HEADERS, PAYMENT_RECEIPTS
-from termledger.sources.fs import committed_versions
 from termledger.sources.store import LedgerStore, stage
 
+_HEADER_FIELDS = ["modified_date", "customer_id", "territory_id", "total_due", "order_date", "quoted_due_date"]
+_RECEIPT_FIELDS = ["recorded_at", "receipt_id", "paid_date"]
 
-def tagged_stream(headers: DataFrame, receipts: DataFrame) -> DataFrame:
-    """One stream of `kind`, `header`, `receipt` with exactly one of the two filled."""
-    header_type = ORDER_HEADERS.simpleString()
-    receipt_type = PAYMENT_RECEIPTS.simpleString()
-    h = headers.select(
-        F.lit("header").alias("kind"),
-        F.struct(*headers.columns).alias("header"),
-        F.lit(None).cast(receipt_type).alias("receipt"),
+
+def order_state_updates(headers: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per touched order: its current header columns and the paid date of its latest receipt."""
+    header = F.struct(*[F.col(c) for c in _HEADER_FIELDS])
+    receipt = F.struct(*[F.col(c) for c in _RECEIPT_FIELDS])
+    h = headers.where(F.col("order_id").isNotNull()).select(
+        "order_id", header.alias("h"), F.lit(None).cast(receipts.select(receipt).schema[0].dataType).alias("r")
+    )
+    r = usable_receipts(receipts).select(
+        "order_id", F.lit(None).cast(headers.select(header).schema[0].dataType).alias("h"), receipt.alias("r")
     )
-    r = receipts.select(
-        F.lit("receipt").alias("kind"),
-        F.lit(None).cast(header_type).alias("header"),
-        F.struct(*receipts.columns).alias("receipt"),
+    state = h.unionByName(r).groupBy("order_id").agg(F.max("h").alias("h"), F.max("r").alias("r"))
+    return state.select(
+        "order_id",
+        *[F.col(f"h.{c}").alias(c) for c in _HEADER_FIELDS],
+        F.col("r.paid_date").alias("date_paid"),
     )
-    return h.unionByName(r)
 
 
 class LedgerMaintainer:
-    """The `foreachBatch` function that folds each micro-batch into the ledger."""
+    """The `foreachBatch` function that folds each micro-batch of order states into the ledger."""
 
     def __init__(self, root: str, valid_customer_ids: DataFrame, holidays: DataFrame, overdue_range=None):
         self.root = root.rstrip("/")
@@ -55,45 +59,34 @@ class LedgerMaintainer:
         self.holidays = holidays
         self.overdue_range = overdue_range
 
-    def _log(self, spark: SparkSession, name: str, schema, before: int) -> DataFrame:
-        versions = [v for v in committed_versions(spark, f"{self.root}/{name}") if v < before]
-        if not versions:
-            return spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{name}/epoch={v}" for v in versions]
-        return spark.read.schema(schema).parquet(*paths)
-
     def store(self, spark: SparkSession) -> LedgerStore:
         return LedgerStore(spark, f"{self.root}/ledger")
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        headers = batch.where(F.col("kind") == "header").select("header.*")
-        receipts = batch.where(F.col("kind") == "receipt").select("receipt.*")
-        headers.write.mode("overwrite").parquet(f"{self.root}/headers/epoch={epoch_id}")
-        receipts.write.mode("overwrite").parquet(f"{self.root}/receipts/epoch={epoch_id}")
-        new_headers = spark.read.schema(ORDER_HEADERS).parquet(f"{self.root}/headers/epoch={epoch_id}")
-        new_receipts = spark.read.schema(PAYMENT_RECEIPTS).parquet(f"{self.root}/receipts/epoch={epoch_id}")
-        seen_headers = self._log(spark, "headers", ORDER_HEADERS, epoch_id)
-        seen_receipts = self._log(spark, "receipts", PAYMENT_RECEIPTS, epoch_id).unionByName(new_receipts)
+    def __call__(self, updates: DataFrame, epoch_id: int) -> None:
+        spark = updates.sparkSession
+        # The batch holds only the touched orders; stage it for the several reads below.
+        updates = stage(updates, "order-updates")
         store = self.store(spark)
         previous = store.read_orders()
-        ledger = stage(
-            apply_feed_changes(
-                previous,
-                seen_headers,
-                new_headers,
-                self.valid_customer_ids,
-                seen_receipts,
-                new_receipts,
-                self.holidays,
-            ),
-            "ledger-batch",
+        # Customers whose rows can change: old and new owners of the touched orders.
+        touched = stage(
+            previous.join(updates.select("order_id"), "order_id", "left_semi")
+            .select("customer_id")
+            .unionByName(updates.select("customer_id"))
+            .where(F.col("customer_id").isNotNull())
+            .distinct(),
+            "touched-customers",
+        )
+        before = previous.join(touched, "customer_id", "left_semi")
+        after = stage(
+            apply_order_updates(before, updates, self.valid_customer_ids, self.holidays), "touched-ledger"
         )
-        quarters = changed_quarters(previous, ledger)
+        quarters = changed_quarters(before, after)
         if quarters:
-            store.commit(orders=ledger, quarters=quarters)
+            untouched = previous.join(touched, "customer_id", "left_anti")
+            store.commit(orders=untouched.unionByName(after), quarters=quarters)
         if self.overdue_range is not None:
-            revised = ledger.where(F.trunc("order_date", "quarter").isin(quarters)) if quarters else ledger.limit(0)
+            revised = store.read_orders().where(F.trunc("order_date", "quarter").isin(quarters)) if quarters else after.limit(0)
             reports.overdue_payments(revised, *self.overdue_range).write.mode("overwrite").parquet(
                 f"{self.root}/overdue/epoch={epoch_id}"
             )
@@ -106,8 +99,11 @@ def start_ledger_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    writer = tagged_stream(headers, receipts).writeStream.foreachBatch(maintainer).option(
-        "checkpointLocation", checkpoint
+    writer = (
+        order_state_updates(headers, receipts)
+        .writeStream.outputMode("update")
+        .foreachBatch(maintainer)
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
