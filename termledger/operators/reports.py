@@ -30,8 +30,9 @@ def due_in_range(orders: DataFrame, begin, end) -> DataFrame:
     return orders.where(in_range(begin, end) & (F.col("due_date") <= lit_date(end)))
 
 
-def days_early(orders_col_due: str = "due_date", paid: str = "date_paid"):
-    return F.datediff(F.col(orders_col_due), F.col(paid))
+def days_early(due: str = "due_date", paid: str = "date_paid"):
+    """Days paid before the due date (negative when late); NULL when unpaid."""
+    return F.datediff(F.col(due), F.col(paid))
 
 
 def receivable_value():
@@ -237,7 +238,7 @@ def _index_measures(grouped_orders, keys: list[str]):
 def customer_summary(ledger: DataFrame, begin, end, corrected: bool = False) -> DataFrame:
     """Per customer: order value, order count and value-weighted days paid early.
 
-    By default value and count are inflated the way the source computes them,
+    By default value and count are inflated as the established report defines them,
     by joining a customer's n orders to themselves: the value is n times the
     true sum and the count is n squared. The factor cancels in the index. With
     `corrected=True` they are the true sum and count. The n-squared rows are

@@ -260,7 +260,7 @@ def order_receivable_index(spark: SparkSession, path: str, begin=REPORT_BEGIN, e
 
 
 def customer_summary(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    """Per-customer value, count and index, inflated as the source computes them."""
+    """Per-customer value, count and index, with the established report's inflated value and count."""
     return reports.customer_summary(term_backfill(spark, path), begin, end, corrected=False)
 
 
@@ -275,7 +275,7 @@ def customer_product_quantities(spark: SparkSession, path: str, begin=REPORT_BEG
 
 
 def customer_statistics(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    """The customer report with the source's inflated value and count."""
+    """The customer report with the established inflated value and count."""
     ledger, orders = _backfilled(read_feeds(spark, path))
     return reports.customer_statistics(orders, ledger.lines, ledger.products, begin, end, corrected=False)
 
