@@ -86,8 +86,14 @@ class LedgerStore:
         return sorted(out)
 
     def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        """The newest committed version, checking folders from the highest number down."""
+        from termledger.sources.fs import child_dirs, exists
+
+        numbers = sorted((int(n[2:]) for n in child_dirs(self.spark, self.root) if n.startswith("v=")), reverse=True)
+        for v in numbers:
+            if exists(self.spark, f"{self.root}/v={v}/_manifest/_SUCCESS"):
+                return v
+        return None
 
     def manifest(self, version: int | None = None) -> list:
         version = self.latest() if version is None else version
