@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termledger.functions.calendar import with_next_working_day, working_day_table
-from termledger.functions.dates import lit_date
+from termledger.functions.dates import lit_date, quarter_index, quarter_start_from_index
 from termledger.functions.money import truncated_quotient
 from termledger.operators.terms import assign_terms
 from termledger.schema import LONG_TERM, MONEY, WIDE_MONEY
@@ -194,6 +194,39 @@ def receivables_aging(ledger: DataFrame, as_of) -> DataFrame:
     )
 
 
+def days_sales_outstanding(ledger: DataFrame) -> DataFrame:
+    """Per quarter with orders: sales, value still open at the quarter's end, and days sales outstanding.
+
+    An order is open at the end of quarter k when it was placed by then and
+    not paid by then (unpaid, or paid after that day). Each order is expanded
+    over the quarter ends at which it is open, a range bounded by the calendar
+    (up to the last quarter with orders), so no pairs of orders are formed.
+    dso = open_value / sales * days in the quarter, truncated to 4 places.
+    """
+    qi = quarter_index(F.col("order_date"))
+    last = ledger.agg(F.max(qi).alias("__last")).withColumn("__one", F.lit(1))
+    paid_qi = quarter_index(F.col("date_paid"))
+    open_until = F.when(F.col("date_paid").isNull(), F.col("__last")).otherwise(paid_qi - 1)
+    spans = ledger.select(qi.alias("__from"), "date_paid", "total_due").withColumn("__one", F.lit(1)).join(
+        F.broadcast(last), "__one"
+    )
+    open_rows = spans.where(open_until >= F.col("__from")).select(
+        F.explode(F.sequence(F.col("__from"), open_until)).alias("qi"), "total_due"
+    )
+    open_value = open_rows.groupBy("qi").agg(F.sum("total_due").alias("open_value"))
+    sales = ledger.groupBy(qi.alias("qi")).agg(F.sum("total_due").alias("sales"))
+    start = quarter_start_from_index(F.col("qi"))
+    days = F.datediff(F.add_months(start, 3), start)
+    joined = sales.join(open_value, "qi", "left")
+    return joined.select(
+        start.alias("quarter_start"),
+        F.col("sales").cast(WIDE_MONEY).alias("sales"),
+        F.coalesce(F.col("open_value"), F.lit(0)).cast(WIDE_MONEY).alias("open_value"),
+        days.alias("days"),
+        truncated_quotient(F.coalesce(F.col("open_value"), F.lit(0)) * days, F.col("sales")).alias("dso"),
+    )
+
+
 def payment_behaviour_by_quarter(ledger: DataFrame) -> DataFrame:
     """Per quarter and term: orders paid early, on the due date, late and not at all."""
     paid, due = F.col("date_paid"), F.col("due_date")

@@ -230,6 +230,11 @@ def receivables_aging(spark: SparkSession, path: str, as_of="2024-09-30") -> Dat
     return reports.receivables_aging(term_backfill(spark, path), as_of)
 
 
+def days_sales_outstanding(spark: SparkSession, path: str) -> DataFrame:
+    """Per quarter: sales, value open at the quarter's end, and days sales outstanding."""
+    return reports.days_sales_outstanding(term_backfill(spark, path))
+
+
 def payment_behaviour_by_quarter(spark: SparkSession, path: str) -> DataFrame:
     return reports.payment_behaviour_by_quarter(term_backfill(spark, path))
 
