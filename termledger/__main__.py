@@ -13,6 +13,7 @@ import inspect
 
 from termledger.plans import jobs, streams
 from termledger.session import build_session
+from termledger.sources.store import remove_staged
 
 
 def _job(name: str):
@@ -47,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"termledger-{args.job}", args.master)
     result = fn(spark, args.feeds, **{k: _value(v) for k, v in params.items()})
     result.write.mode("errorifexists").parquet(args.output)
+    remove_staged(spark)
 
 
 if __name__ == "__main__":

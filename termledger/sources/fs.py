@@ -31,3 +31,10 @@ def committed_versions(spark: SparkSession, root: str, prefix: str = "epoch=") -
         if name.startswith(prefix) and exists(spark, f"{root}/{name}/_SUCCESS"):
             out.append(int(name[len(prefix):]))
     return sorted(out)
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete `path` and everything below it."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

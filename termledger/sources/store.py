@@ -29,6 +29,10 @@ def _clustered(orders: DataFrame) -> DataFrame:
     return orders.repartitionByRange(QUARTER_COLUMN, "customer_id", "order_id")
 
 
+# Folders written by `stage` in this process, so that they can be removed once read.
+_STAGED: list[str] = []
+
+
 def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write `df` as Parquet to a new folder below the checkpoint root and read it back.
 
@@ -39,9 +43,24 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = fresh_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
+    _STAGED.append(path)
     return spark.read.parquet(path)
 
 
+def remove_staged(spark: SparkSession) -> int:
+    """Delete the folders `stage` wrote in this process; call once their readers are done.
+
+    DataFrames read from them become unreadable afterwards. Returns the number removed.
+    """
+    from termledger.sources.fs import delete_tree
+
+    removed = 0
+    while _STAGED:
+        delete_tree(spark, _STAGED.pop())
+        removed += 1
+    return removed
+
+
 def write_orders(orders: DataFrame, path: str) -> None:
     """Write ledger orders to a new folder `path`, partitioned by order quarter."""
     out = orders.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields]).withColumn(

@@ -38,3 +38,17 @@ def test_previous_quarter_bounds(spark):
     lo, hi = previous_quarter_bounds(F.col("d"))
     got = [tuple(r) for r in df.select(lo, hi).collect()]
     assert got == [(D(2011, 1, 1), D(2011, 3, 31)), (D(2011, 10, 1), D(2011, 12, 31)), (D(2011, 7, 1), D(2011, 9, 30))]
+
+
+def test_remove_staged_deletes_only_staged_folders(spark):
+    import os
+
+    from termledger.sources.store import remove_staged, stage
+
+    keep = spark.range(3)
+    staged = stage(spark.range(5), "test-stage")
+    folder = staged.inputFiles()[0].split("/part-")[0].replace("file:", "")
+    assert staged.count() == 5 and os.path.isdir(folder)
+    assert remove_staged(spark) >= 1
+    assert not os.path.exists(folder)
+    assert keep.count() == 3
