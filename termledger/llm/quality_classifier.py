@@ -25,7 +25,7 @@ from termledger.sources.store import stage
 FEATURES = [
     "n_bytes", "n_words", "word_length", "symbols", "repeated_lines", "repeated_words", "capitals", "digits", "full_stops", "exclamations",
     "bars", "white_space", "line_words", "words_seen_once", "other_punctuation", "brackets", "non_ascii", "markup",
-]
+]
 TREES = 20
 DEPTH = 4
 BINS = 32
@@ -63,7 +63,7 @@ def features_of(texts: Texts) -> np.ndarray:
             texts.count_bytes(b"<>=/\\_") / by_size,
         ],
         axis=1,
-    ).astype(np.float64)
+    ).astype(np.float64)
 
 
 def document_features(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
