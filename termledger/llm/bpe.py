@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 # Outside Latin, Greek, Cyrillic, common punctuation, kana, Chinese characters and Korean syllables.
 RARE_LETTERS = regex.compile(r"[^\x00-\u0527\u2000-\u2064\u20A0-\u20B5\u3000-\u3096\u309B-\u30FF\u4E00-\u9FCC\uAC00-\uD7A3]")
 
