@@ -23,6 +23,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_HOST_FAILURE_RATE = 0.5
+# The prior counts as this many documents at least, as a uniform one does.
+MIN_PRIOR_DOCUMENTS = 2.0
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -108,7 +110,7 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     chance = mean * (1 - mean)
     effective = F.col("all_n") - F.col("squares") / F.col("all_n")
     variance = F.when(effective > 0, (F.col("between") - (F.col("hosts") - 1) * chance) / F.when(effective > 0, effective))
-    prior = spread.select(mean.alias("mean"), F.when(variance > 0, F.greatest(chance / F.when(variance > 0, variance) - 1, F.lit(0.0))).alias("strength"))
+    prior = spread.select(mean.alias("mean"), F.when(variance > 0, F.greatest(chance / F.when(variance > 0, variance) - 1, F.lit(MIN_PRIOR_DOCUMENTS))).alias("strength"))
     shrunk = F.when(F.col("strength").isNull(), F.col("mean")).otherwise(
         (F.col("failed") + F.col("strength") * F.col("mean")) / (F.col("n") + F.col("strength"))
     )

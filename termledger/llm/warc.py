@@ -49,9 +49,8 @@ def write_archives(pages: DataFrame, path: str, written_at: str = "1970-01-01T00
 
     A null html is an empty payload. A null url is recorded as `about:blank`,
     and white space in urls is escaped, since a header is one line. Rows that
-    repeat a page are written as often; a null `page_id` has no record identity
-    and is refused by `NOT NULL` checks of the reader, so such rows are left
-    out here.
+    repeat a page are written as often. A record is named by its page's id, so
+    rows without a `page_id` can't be archived and are left out.
     """
     plan = plan_records(pages).distinct().alias("r")
     rows = pages.where("page_id IS NOT NULL").alias("p").join(plan, F.col("p.page_id") == F.col("r.page_id")).where(
