@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from termledger.operators.reports import product_totals
 
-# HLL register count 2^14: relative standard error about 0.8%, so a 5% bound
-# is over six standard errors. Below a few thousand values the sketch keeps
-# exact coupons and the rounded estimate is the exact count.
-HLL_LG_K = 14
 # Quantile sketch accuracy: the rank error is at most 1/10000 of the count.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_customers_per_quarter(orders: DataFrame) -> DataFrame:
-    """quarter_start, exact order_count, and a sketch estimate of distinct customers."""
-    return orders.groupBy(F.trunc("order_date", "quarter").alias("quarter_start")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("customer_id"), HLL_LG_K)).cast("double").alias("approx_customers"),
+    """quarter_start, order_count and the number of distinct customers.
+
+    Orders are first counted per quarter and customer, which Spark combines
+    before the shuffle, so small quarters are exact and so are large ones.
+    """
+    per_customer = orders.groupBy(F.trunc("order_date", "quarter").alias("quarter_start"), "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_customer.groupBy("quarter_start").agg(
+        F.sum("n").alias("order_count"), F.count("customer_id").cast("double").alias("approx_customers")
     )
 
 

@@ -137,8 +137,8 @@ def _split(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def ledger_orders_from_headers(headers: DataFrame, paid: DataFrame) -> DataFrame:
-    """Typed ledger rows for valid current headers, with paid dates joined in."""
+def ledger_orders_from_headers(headers: DataFrame, paid: DataFrame | None) -> DataFrame:
+    """Typed ledger rows for valid current headers, with paid dates joined in if given."""
     typed = headers.select(
         "order_id",
         "customer_id",
@@ -148,7 +148,7 @@ def ledger_orders_from_headers(headers: DataFrame, paid: DataFrame) -> DataFrame
         F.lit(None).cast("int").alias("term_days"),
         F.lit(None).cast("date").alias("due_date"),
     )
-    out = typed.join(paid, "order_id", "left")
+    out = typed.withColumn("date_paid", F.lit(None)) if paid is None else typed.join(paid, "order_id", "left")
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_ORDER.fields])
 
 
@@ -193,15 +193,18 @@ def load_lines(order_lines: DataFrame, order_ids: DataFrame, product_ids: DataFr
     return typed, bad
 
 
-def load_ledger(feeds: Feeds) -> Ledger:
-    """Typed ledger tables from raw feeds; see the module docstring for the rules."""
+def load_ledger(feeds: Feeds, with_payments: bool = True) -> Ledger:
+    """Typed ledger tables from raw feeds; see the module docstring for the rules.
+
+    Without payments the receipts are not read and every paid date is null.
+    """
     terr, terr_bad, cust, cust_bad = valid_dimensions(feeds.territories, feeds.customer_accounts)
     prod, prod_bad = _split(rule_flags(feeds.product_catalog, "product_catalog"), "product_catalog")
 
     headers, head_bad = valid_headers(current_versions(feeds.order_headers, "order_id"), cust.select("customer_id"))
 
     ledger_lines, line_bad = load_lines(feeds.order_lines, headers.select("order_id"), prod.select("product_id"))
-    orders = ledger_orders_from_headers(headers, paid_dates(feeds.payment_receipts))
+    orders = ledger_orders_from_headers(headers, paid_dates(feeds.payment_receipts) if with_payments else None)
     quarantine = reduce(DataFrame.unionByName, [terr_bad, cust_bad, prod_bad, head_bad, line_bad])
     return Ledger(
         territories=terr,

@@ -155,8 +155,13 @@ def due_date_check(ledger: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def overdue_payments(ledger: DataFrame, begin, end) -> DataFrame:
     """Orders in range paid after their due date, with the days overdue; unpaid ones are left out."""
+    return late_orders(ledger, begin, end).select("customer_id", "order_id", "overdue_days")
+
+
+def late_orders(ledger: DataFrame, begin, end) -> DataFrame:
+    """Ledger rows in range paid after their due date, with `overdue_days`."""
     late = ledger.where(in_range(begin, end) & (F.col("date_paid") > F.col("due_date")))
-    return late.select("customer_id", "order_id", F.datediff("date_paid", "due_date").alias("overdue_days"))
+    return late.withColumn("overdue_days", F.datediff("date_paid", "due_date"))
 
 
 def unpaid_orders(ledger: DataFrame, as_of) -> DataFrame:
@@ -280,6 +285,8 @@ def customer_summary(ledger: DataFrame, begin, end, corrected: bool = False) ->
     """
     m = _index_measures(due_in_range(ledger, begin, end), ["customer_id"])
     n, value = F.col("__n"), F.col("__value")
+    # Without any value there is no weighting, paid or not.
+    no_value = F.raise_error(F.concat(F.lit("orders add up to zero for customer "), F.col("customer_id").cast("string"))).cast(MONEY)
     if corrected:
         orders_value, count = value, n
     else:
@@ -288,7 +295,7 @@ def customer_summary(ledger: DataFrame, begin, end, corrected: bool = False) ->
         "customer_id",
         orders_value.cast(WIDE_MONEY).alias("orders_value"),
         count.cast("long").alias("number_of_orders"),
-        truncated_quotient(F.col("__weighted"), value).alias("receivable_index"),
+        F.when(value == 0, no_value).otherwise(truncated_quotient(F.col("__weighted"), value)).alias("receivable_index"),
     )
 
 

@@ -9,6 +9,7 @@ reporting ranges of the ledger (orders from 2021 to mid-2024).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termledger.operators import approx, checks, maintenance, refresh, reports, terms
 from termledger.operators.load import Ledger, load_ledger, load_lines
@@ -30,6 +31,11 @@ def _ledger(feeds: Feeds) -> Ledger:
     return load_ledger(feeds)
 
 
+def _without_payments(feeds: Feeds) -> Ledger:
+    """The loaded ledger for jobs that use no paid dates; receipts are not read."""
+    return load_ledger(feeds, with_payments=False)
+
+
 def _backfilled(feeds: Feeds) -> tuple[Ledger, DataFrame]:
     """The loaded ledger and its backfilled orders, staged once for the branches that read them.
 
@@ -93,7 +99,7 @@ def holiday_table_build(spark: SparkSession, path: str, extra=("2026-01-01", "20
 def payment_date_fill(spark: SparkSession, path: str, salt: int = 0) -> DataFrame:
     feeds = read_feeds(spark, path)
     return maintenance.payment_date_fill(
-        current_versions(feeds.order_headers, "order_id"), _ledger(feeds).orders, salt
+        current_versions(feeds.order_headers, "order_id"), _without_payments(feeds).orders, salt
     )
 
 
@@ -102,7 +108,7 @@ def working_day_calendar(spark: SparkSession, path: str, first="2020-12-01", las
 
 
 def due_date_assignment(spark: SparkSession, path: str, term: int | None = 14) -> DataFrame:
-    ledger = _ledger(read_feeds(spark, path))
+    ledger = _without_payments(read_feeds(spark, path))
     return terms.due_date_assignment(ledger.orders, ledger.holidays, term)
 
 
@@ -192,7 +198,10 @@ def customers_by_term(spark: SparkSession, path: str, since=LAST_QUARTER_BEGIN,
 
 
 def customer_orders(spark: SparkSession, path: str, customer_id: int = 70000) -> DataFrame:
-    return reports.customer_orders(term_backfill(spark, path), customer_id)
+    # A customer's terms depend on its own orders alone, so no other customer's are backfilled.
+    feeds = read_feeds(spark, path)
+    own = current_versions(feeds.order_headers, "order_id").where(F.col("customer_id") == customer_id)
+    return reports.customer_orders(_backfilled(feeds.replace(order_headers=own))[1], customer_id)
 
 
 def quarterly_term_mix(spark: SparkSession, path: str) -> DataFrame:
@@ -245,7 +254,7 @@ def overdue_by_customer_quarter(spark: SparkSession, path: str) -> DataFrame:
 
 def orphan_receipts(spark: SparkSession, path: str) -> DataFrame:
     feeds = read_feeds(spark, path)
-    return maintenance.orphan_receipts(feeds.payment_receipts, _ledger(feeds).orders)
+    return maintenance.orphan_receipts(feeds.payment_receipts, _without_payments(feeds).orders)
 
 
 def late_arrivals(spark: SparkSession, path: str) -> DataFrame:
@@ -253,7 +262,7 @@ def late_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def orders_without_lines(spark: SparkSession, path: str) -> DataFrame:
-    ledger = _ledger(read_feeds(spark, path))
+    ledger = _without_payments(read_feeds(spark, path))
     return maintenance.orders_without_lines(ledger.orders, ledger.lines)
 
 
@@ -306,29 +315,29 @@ def territory_receivables(spark: SparkSession, path: str, begin=REPORT_BEGIN, en
 
 
 def order_counts_by_customer(spark: SparkSession, path: str, before="2022-01-01") -> DataFrame:
-    return reports.order_counts_by_customer(ledger_load(spark, path), before)
+    return reports.order_counts_by_customer(_without_payments(read_feeds(spark, path)).orders, before)
 
 
 # Products ----------------------------------------------------------------
 
 
 def product_totals(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _ledger(read_feeds(spark, path))
+    ledger = _without_payments(read_feeds(spark, path))
     return reports.product_totals(ledger.orders, ledger.lines, begin, end)
 
 
 def product_averages(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _ledger(read_feeds(spark, path))
+    ledger = _without_payments(read_feeds(spark, path))
     return reports.product_averages(ledger.orders, ledger.lines, ledger.products, begin, end)
 
 
 def product_customer_quantities(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _ledger(read_feeds(spark, path))
+    ledger = _without_payments(read_feeds(spark, path))
     return reports.product_customer_quantities(ledger.orders, ledger.lines, begin, end)
 
 
 def product_statistics(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _ledger(read_feeds(spark, path))
+    ledger = _without_payments(read_feeds(spark, path))
     return reports.product_statistics(ledger.orders, ledger.lines, ledger.products, begin, end)
 
 
@@ -359,17 +368,15 @@ def ledger_integrity_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def approx_customers_per_quarter(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_customers_per_quarter(ledger_load(spark, path))
+    return approx.approx_customers_per_quarter(_without_payments(read_feeds(spark, path)).orders)
 
 
 def approx_overdue_days_quantiles(spark: SparkSession, path: str, begin="2021-01-01", end="2024-06-30") -> DataFrame:
-    orders = term_backfill(spark, path)
-    overdue = reports.overdue_payments(orders, begin, end).join(orders.select("order_id", "order_date"), "order_id")
-    return approx.approx_overdue_days_quantiles(overdue)
+    return approx.approx_overdue_days_quantiles(reports.late_orders(term_backfill(spark, path), begin, end))
 
 
 def approx_product_heavy_hitters(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _ledger(read_feeds(spark, path))
+    ledger = _without_payments(read_feeds(spark, path))
     return approx.approx_product_heavy_hitters(ledger.orders, ledger.lines, begin, end)
 
 

@@ -9,6 +9,8 @@ need.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,14 +132,14 @@ class LedgerStore:
         rows = [r for r in self.manifest(version) if r.table == "orders"]
         if not rows:
             return self.spark.createDataFrame([], LEDGER_ORDER)
-        paths = [f"{self.root}/v={r.version}/orders/{QUARTER_COLUMN}={r.quarter.isoformat()}" for r in rows]
+        paths = [f"{self.root}/{r.folder}/{QUARTER_COLUMN}={r.quarter.isoformat()}" for r in rows]
         return self.spark.read.schema(LEDGER_ORDER).parquet(*paths)
 
     def read_table(self, name: str, version: int | None = None) -> DataFrame:
         rows = [r for r in self.manifest(version) if r.table == name]
         if not rows:
             raise FileNotFoundError(f"table {name} is not in the ledger store {self.root}")
-        return self.spark.read.parquet(f"{self.root}/v={rows[0].version}/{name}")
+        return self.spark.read.parquet(f"{self.root}/{rows[0].folder}")
 
     # Writing ---------------------------------------------------------------
 
@@ -153,13 +155,16 @@ class LedgerStore:
         `orders` replaces the quarters listed in `quarters` (all quarters it
         holds when None); other quarters are inherited. `tables` replaces
         whole tables. `progress` records the last processed quarter start.
+        Every attempt writes to folders of its own, which the manifest names, so
+        nothing that a stopped attempt left behind is ever read.
         """
         import datetime as _dt
 
         base = self.latest()
         version = (base or 0) + 1
         folder = f"{self.root}/v={version}"
-        inherited = {(r.table, r.quarter): r.version for r in self.manifest(base)} if base else {}
+        attempt = uuid.uuid4().hex[:12]
+        inherited = {(r.table, r.quarter): (r.version, r.folder) for r in self.manifest(base)} if base else {}
         inherited.pop(("_progress", None), None)
         inherited = {k: v for k, v in inherited.items() if k[0] != "_progress"}
         if orders is not None:
@@ -168,29 +173,31 @@ class LedgerStore:
                 wanted = sorted(set(quarters))
                 keyed = keyed.where(F.col(QUARTER_COLUMN).isin(wanted))
             out = keyed.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields], QUARTER_COLUMN)
-            _clustered(out).write.mode("overwrite").partitionBy(QUARTER_COLUMN).parquet(f"{folder}/orders")
+            orders_folder = f"v={version}/orders-{attempt}"
+            _clustered(out).write.mode("errorifexists").partitionBy(QUARTER_COLUMN).parquet(f"{self.root}/{orders_folder}")
             written = quarters
             if written is None:
                 written = [
-                    r[0] for r in self.spark.read.parquet(f"{folder}/orders").select(QUARTER_COLUMN).distinct().collect()
+                    r[0] for r in self.spark.read.parquet(f"{self.root}/{orders_folder}").select(QUARTER_COLUMN).distinct().collect()
                 ]
                 inherited = {k: v for k, v in inherited.items() if k[0] != "orders"}
             from termledger.sources.fs import exists
 
             for q in written:
                 q = q if isinstance(q, _dt.date) else _dt.date.fromisoformat(str(q))
-                if exists(self.spark, f"{folder}/orders/{QUARTER_COLUMN}={q.isoformat()}"):
-                    inherited[("orders", q)] = version
+                if exists(self.spark, f"{self.root}/{orders_folder}/{QUARTER_COLUMN}={q.isoformat()}"):
+                    inherited[("orders", q)] = version, orders_folder
                 else:
                     inherited.pop(("orders", q), None)
         for name, df in (tables or {}).items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-            inherited[(name, None)] = version
-        rows = [(t, q, v) for (t, q), v in sorted(inherited.items(), key=lambda kv: (kv[0][0], str(kv[0][1])))]
+            table_folder = f"v={version}/{name}-{attempt}"
+            df.write.mode("errorifexists").parquet(f"{self.root}/{table_folder}")
+            inherited[(name, None)] = version, table_folder
+        rows = [(t, q, *written_in) for (t, q), written_in in sorted(inherited.items(), key=lambda kv: (kv[0][0], str(kv[0][1])))]
         if progress is not None:
             from termledger.functions.dates import as_date
 
-            rows.append(("_progress", as_date(progress), version))
-        manifest = self.spark.createDataFrame(rows, "table string, quarter date, version int")
+            rows.append(("_progress", as_date(progress), version, None))
+        manifest = self.spark.createDataFrame(rows, "table string, quarter date, version int, folder string")
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_manifest")
         return version

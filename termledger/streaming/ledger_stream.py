@@ -82,14 +82,17 @@ class LedgerMaintainer:
             apply_order_updates(before, updates, self.valid_customer_ids, self.holidays), "touched-ledger"
         )
         quarters = changed_quarters(before, after)
-        if quarters:
-            untouched = previous.join(touched, "customer_id", "left_anti")
-            store.commit(orders=untouched.unionByName(after), quarters=quarters)
+        if not quarters:
+            # Nothing new, or a batch replayed after its commit: its overdue revisions are already written.
+            return
+        current = previous.join(touched, "customer_id", "left_anti").unionByName(after)
         if self.overdue_range is not None:
-            revised = store.read_orders().where(F.trunc("order_date", "quarter").isin(quarters)) if quarters else after.limit(0)
+            # Written before the commit, so that a batch stopped in between writes them again.
+            revised = current.where(F.trunc("order_date", "quarter").isin(quarters))
             reports.overdue_payments(revised, *self.overdue_range).write.mode("overwrite").parquet(
                 f"{self.root}/overdue/epoch={epoch_id}"
             )
+        store.commit(orders=current, quarters=quarters)
 
 
 def start_ledger_stream(

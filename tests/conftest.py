@@ -22,10 +22,8 @@ def spark():
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    session = builder.getOrCreate()
+    session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="termledger-ckpt-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="termledger-ckpt-"))
     yield session
 
 

@@ -9,6 +9,7 @@ from compare import multiset_diff, spark_rows
 from termledger.operators.versions import split_at
 from termledger.plans import jobs
 from termledger.plans.runs import run_backfill, run_late_order_refresh, run_ledger_load, run_payment_refresh
+from termledger.schema import LEDGER_ORDER
 from termledger.sources.feeds import read_feeds
 from termledger.sources.store import LedgerStore
 
@@ -77,3 +78,21 @@ def test_load_refuses_when_asked_and_violations_exist(spark, sample):
     assert store.latest() is None
     run_ledger_load(feeds, store, report=report)
     assert store.read_table("violations").count() == report.count()
+
+
+def test_rows_of_a_stopped_attempt_stay_unread(spark, tmp_path):
+    """A made-up attempt writes an extra quarter and stops before its manifest; the retry must not bring it back."""
+    import datetime as dt
+
+    def orders(*days):
+        return spark.createDataFrame([(k, 1, None, None, d, 14, d, None) for k, d in enumerate(days)], LEDGER_ORDER)
+
+    store = LedgerStore(spark, str(tmp_path / "store"))
+    good, stray = dt.date(2024, 1, 5), dt.date(2099, 1, 5)
+    stopped = LedgerStore(spark, store.root)
+    stopped.latest = lambda: None
+    stopped.commit(orders=orders(good, stray))
+    manifest = tmp_path / "store" / "v=1" / "_manifest"
+    manifest.rename(tmp_path / "manifest-never-written")
+    store.commit(orders=orders(good))
+    assert [r.order_date for r in store.read_orders().collect()] == [good]
