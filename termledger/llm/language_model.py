@@ -19,27 +19,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termledger.llm.text_arrays import SLICE_BYTES, Texts, slices, texts_of
+from termledger.llm.text_arrays import Texts, slices, texts_of
 from termledger.sources.store import stage
 
 ORDER = 5
 MIN_COUNT = 3
 BACKOFF = 0.4
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 6 << 20
 
 
-def grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte, and its length: `order`, or less near the start of a text.
+def grams(texts: Texts, order: int) -> np.ndarray:
+    """The n-gram that ends at each byte: of `order` bytes, or fewer near the start of a text.
 
     The number holds the n-gram's bytes, the last one lowest, and its length above them.
     """
-    data = texts.data.astype(np.int64)
-    place = np.arange(len(data)) - np.repeat(texts.offsets[:-1], np.diff(texts.offsets))
-    length = np.minimum(place + 1, order)
-    key = length << 56
-    for k in range(order):
-        key[k:] += np.where(length[k:] > k, data[: len(data) - k] << (8 * k), 0)
-    return key, length
+    key = texts.data.astype(np.int64)
+    for k in range(1, min(order, len(key))):
+        key[k:] |= texts.data[:-k].astype(np.int64) << (8 * k)
+    key |= order << 56
+    for k in range(1, order):
+        # The k-th byte of each text long enough has only k bytes to look at.
+        place = texts.offsets[:-1][np.diff(texts.offsets) >= k] + k - 1
+        key[place] = key[place] & ((1 << (8 * k)) - 1) | k << 56
+    return key
 
 
 def gram_counts(rows: DataFrame, order: int) -> DataFrame:
@@ -47,8 +49,8 @@ def gram_counts(rows: DataFrame, order: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch, "text", 4 * SLICE_BYTES):
-                found, n = np.unique(grams(texts, order)[0], return_counts=True)
+            for _, texts in slices(batch, "text"):
+                found, n = np.unique(grams(texts, order), return_counts=True)
                 yield pa.record_batch([pa.array(found), pa.array(n)], names=["gram", "n"])
 
     return rows.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -119,7 +121,7 @@ def score_documents(
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
             for a, b in zip(cuts, cuts[1:]):
                 if b > a:
-                    found = np.unique(grams(texts_of(batch.column("text").slice(a, b - a)), order)[0])
+                    found = np.unique(grams(texts_of(batch.column("text").slice(a, b - a)), order))
                     yield pa.record_batch([pa.array(np.full(len(found), part[a])), pa.array(found)], names=["part", "gram"])
 
     asked = grouped.repartition("part").sortWithinPartitions("part").select("part", "text").mapInArrow(wanted, "part long, gram long")
@@ -132,7 +134,7 @@ def score_documents(
         sums = []
         for batch in texts.combine_chunks().to_batches():
             for _, some in slices(batch, "text"):
-                found = score[np.searchsorted(gram, grams(some, order)[0])] if len(some.data) else np.zeros(0)
+                found = score[np.searchsorted(gram, grams(some, order))] if len(some.data) else np.zeros(0)
                 total = np.concatenate([[0.0], np.cumsum(found)])
                 sums.append(total[some.offsets[1:]] - total[some.offsets[:-1]])
         size = np.diff(texts_of(texts["text"]).offsets)
