@@ -9,9 +9,11 @@ trigger, together with the bytes they reach ahead.
 Equal phrases are one entry of a dictionary. Most entries settle all their
 passages at once: a trigger seen once in the corpus has no repeats, and a phrase
 seen twice is all repeats. Only where one trigger stands in different phrases,
-at the ends of copied text, are the suffixes of the dictionary's phrases put in
-order by fingerprint, so that equal ones lie side by side. In repetitive text
-the dictionary is far smaller than the text.
+at the ends of copied text, are the dictionary's phrases split further: into
+blocks of a few neighbouring passages, settled in the same way by the bytes that
+all passages of a block share, and only then into the single suffixes of those
+blocks where copied text begins or ends. In repetitive text the dictionary is
+far smaller than the text.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from termledger.llm.text_arrays import Texts, slices
 from termledger.sources.store import stage
 
 PASSAGE_BYTES = 200
+_BLOCK = 16
 _ROLLING_BYTES = 12
 _PLACE_BITS = 30
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -67,7 +70,12 @@ def _anchor_bytes(length: int) -> int:
 
 
 def parse(rows: DataFrame, length: int) -> DataFrame:
-    """The phrases of all texts: `trigger` and `phrase` (fingerprints), `id`, `at` and `n`, its place and passages."""
+    """The phrases of all texts.
+
+    `core` and `whole` are fingerprints of the trigger and of the phrase; `id`,
+    `at` and `n` are its text, first passage and number of passages, and `lead`
+    is how far behind its first byte the trigger begins.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,15 +91,22 @@ def parse(rows: DataFrame, length: int) -> DataFrame:
                         part.column("id").take(pa.array(of)),
                         pa.array((start - texts.offsets[of]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
+                        pa.array((trigger - start).astype(np.int32)),
                     ],
-                    names=["trigger", "phrase", "id", "at", "n"],
+                    names=["core", "whole", "id", "at", "n", "lead"],
                 )
 
-    return rows.mapInArrow(run, f"trigger long, phrase long, id {rows.schema['id'].dataType.simpleString()}, at int, n int")
+    return rows.mapInArrow(run, f"core long, whole long, id {rows.schema['id'].dataType.simpleString()}, at int, n int, lead int")
+
 
+def _blocks(texts_with_phrases: DataFrame, length: int, size: int) -> DataFrame:
+    """The phrases listed with each text, cut into blocks of up to `size` passages, counted from the trigger.
 
-def _suffixes(texts_with_phrases: DataFrame, length: int) -> DataFrame:
-    """`suffix`, `id`, `at`: the fingerprint of every passage that begins in the phrases listed with each text."""
+    `core` is a fingerprint of the bytes that all passages of a block share, and
+    `rim` holds the bytes on both sides of them: the passage that begins `k`
+    bytes into the block is the core with `size` - 1 bytes of the rim from `k` on.
+    `at` and `n` are the block's passages, and `lead` is the first one's `k`.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,16 +114,51 @@ def _suffixes(texts_with_phrases: DataFrame, length: int) -> DataFrame:
                 listed = part.column("phrases")
                 of = np.repeat(np.arange(len(texts)), np.diff(listed.offsets.to_numpy()))
                 flat = listed.flatten()
-                at, n = (flat.field(k).to_numpy().astype(np.int64) for k in ("at", "n"))
-                within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                place, of = np.repeat(at, n) + within, np.repeat(of, n)
-                start = place + texts.offsets[of]
+                at, n, lead = (flat.field(k).to_numpy().astype(np.int64) for k in ("at", "n", "lead"))
+                at = at + texts.offsets[of]
+                lowest = -lead // size
+                blocks = (n - 1 - lead) // size - lowest + 1
+                phrase = np.repeat(np.arange(len(at)), blocks)
+                number = np.arange(len(phrase)) - np.repeat(np.cumsum(blocks) - blocks, blocks) + lowest[phrase]
+                start = (at + lead)[phrase] + number * size
+                first = np.maximum(start, at[phrase])
+                end = np.minimum(start + size, (at + n)[phrase])
+                beside = np.arange(size - 1)
+                rim = start[:, None] + np.concatenate([beside, beside + length])
+                inside = (rim >= first[:, None]) & (rim < (end + length - 1)[:, None])
+                rim = np.where(inside, texts.data[np.clip(rim, 0, len(texts.data) - 1)], 0).astype(np.uint8)
+                rim_ends = np.arange(len(rim) + 1, dtype=np.int32) * rim.shape[1]
+                of = of[phrase]
                 yield pa.record_batch(
-                    [pa.array(texts.hashes(start, start + length).view(np.int64)), part.column("id").take(pa.array(of)), pa.array(place.astype(np.int32))],
-                    names=["suffix", "id", "at"],
+                    [
+                        pa.array((texts.hashes(start + size - 1, start + length) ^ number.astype(np.uint64)).view(np.int64)),
+                        pa.Array.from_buffers(pa.binary(), len(rim), [None, pa.py_buffer(rim_ends), pa.py_buffer(rim.tobytes())]),
+                        part.column("id").take(pa.array(of)),
+                        pa.array((first - texts.offsets[of]).astype(np.int32)),
+                        pa.array((end - first).astype(np.int32)),
+                        pa.array((first - start).astype(np.int32)),
+                    ],
+                    names=["core", "rim", "id", "at", "n", "lead"],
                 )
 
-    return texts_with_phrases.mapInArrow(run, f"suffix long, id {texts_with_phrases.schema['id'].dataType.simpleString()}, at int")
+    kind = texts_with_phrases.schema["id"].dataType.simpleString()
+    return texts_with_phrases.mapInArrow(run, f"core long, rim binary, id {kind}, at int, n int, lead int")
+
+
+def _settle(parts: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """What is known of `parts` (phrases or blocks) from their fingerprints alone.
+
+    Returns the places of those that are repeated as a whole, and the dictionary
+    of those that may be repeated in part: one row for each `core` and `whole`,
+    where a core stands in different wholes.
+    """
+    cores = parts.groupBy("core").agg(F.count("*").alias("seen"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("seen > 1")
+    shared = stage(parts.join(cores.select("core", (F.col("low") == F.col("high")).alias("settled")), "core"), f"{name}-shared")
+    unsettled = shared.where("not settled")
+    others = [c for c in parts.columns if c not in ("core", "whole")]
+    entries = stage(unsettled.groupBy("core", "whole").agg(F.count("*").alias("seen"), F.min(F.struct(*others)).alias("first")), f"{name}-dictionary")
+    copied = unsettled.join(entries.where("seen > 1").select("core", "whole"), ["core", "whole"])
+    return shared.where("settled").select("id", "at", "n").unionByName(copied.select("id", "at", "n")), entries.select("core", "first.*")
 
 
 def repeated_places(rows: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -116,20 +166,17 @@ def repeated_places(rows: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
     `rows`: `id` and `text`, each id once.
     """
-    parsed = parse(rows, length)
-    triggers = parsed.groupBy("trigger").agg(F.count("*").alias("seen"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).where("seen > 1")
-    shared = stage(parsed.join(triggers.select("trigger", (F.col("low") == F.col("high")).alias("settled")), "trigger"), "passages-shared")
-    settled = shared.where("settled").select("id", "at", "n")
-
-    # Dictionary entries that share a trigger with another: one text stands for each.
-    open_phrases = shared.where("not settled")
-    entries = stage(open_phrases.groupBy("trigger", "phrase").agg(F.count("*").alias("seen"), F.min(F.struct("id", "at", "n")).alias("first")), "passages-dictionary")
-    copied = open_phrases.join(entries.where("seen > 1").select("trigger", "phrase"), ["trigger", "phrase"]).select("id", "at", "n")
-    listed = entries.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("first.at", "first.n")).alias("phrases"))
-    suffixes = stage(_suffixes(rows.join(listed, "id"), length), "passages-suffixes")
+    rows = rows.where("id is not null")
+    whole_phrases, dictionary = _settle(parse(rows, length), "phrases")
+    size = max(1, min(_BLOCK, length // 4))
+    listed = dictionary.groupBy("id").agg(F.collect_list(F.struct("at", "n", "lead")).alias("phrases"))
+    blocks = stage(_blocks(rows.join(listed, "id"), length, size), "passages-blocks")
+    whole_blocks, dictionary = _settle(blocks.withColumn("whole", F.xxhash64("rim", "lead", "n")), "blocks")
+    single = dictionary.select("core", "rim", "id", "at", "lead", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
+    suffix = F.xxhash64("core", F.col("lead") + F.col("k"), F.substring("rim", F.col("lead") + F.col("k") + 1, F.lit(size - 1)))
+    suffixes = stage(single.select(suffix.alias("suffix"), "id", (F.col("at") + F.col("k")).alias("at")), "passages-suffixes")
     equal = suffixes.groupBy("suffix").agg(F.count("*").alias("seen")).where("seen > 1").select("suffix")
-    single = suffixes.join(equal, "suffix").select("id", "at", F.lit(1).alias("n"))
-    return settled.unionByName(copied).unionByName(single)
+    return whole_phrases.unionByName(whole_blocks).unionByName(suffixes.join(equal, "suffix").select("id", "at", F.lit(1).alias("n")))
 
 
 def _cut(texts: Texts, runs: pa.ListArray, length: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -156,7 +203,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     one too; passages are judged on the texts as they came and never reach from
     one text into another. `kept` is binary, since a cut may fall inside a
     character. Null and empty texts have nothing to remove. Ids must be unique;
-    a row without an id is returned whole, though its passages count. Other
+    a row without an id is returned whole, and its passages do not count. Other
     columns of `docs` are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
