@@ -199,36 +199,123 @@ def receivables_aging(ledger: DataFrame, as_of) -> DataFrame:
     )
 
 
+def _sales_and_open_value(ledger: DataFrame, *keys: str) -> DataFrame:
+    """`keys`, `qi`, `sales`, `open_value` and `days` per quarter with orders placed in it or open at its end.
+
+    `sales` is NULL where no order was placed. An order is open at a quarter's
+    end when it was placed by then and not paid by then. Orders are summed by
+    their first and last open quarter before these sums are expanded over the
+    quarters, so the expansion grows with the calendar and not with the orders.
+    """
+    open_until = quarter_index(F.col("date_paid")) - 1
+    spans = ledger.groupBy(*keys, quarter_index(F.col("order_date")).alias("__first"), open_until.alias("__until")).agg(
+        F.sum("total_due").alias("__value"), F.lit(1).alias("__one")
+    )
+    last = spans.agg(F.max("__first").alias("__last")).withColumn("__one", F.lit(1))
+    # An unpaid order has no last open quarter; least() then takes the ledger's last one.
+    spans = spans.join(F.broadcast(last), "__one").withColumn("__until", F.least("__until", "__last"))
+    per_quarter = spans.withColumn("qi", F.explode(F.sequence("__first", F.greatest("__first", "__until"))))
+    start = quarter_start_from_index(F.col("qi"))
+    return per_quarter.groupBy(*keys, "qi").agg(
+        F.sum(F.when(F.col("qi") == F.col("__first"), F.col("__value"))).alias("sales"),
+        F.coalesce(F.sum(F.when(F.col("qi") <= F.col("__until"), F.col("__value"))), F.lit(0)).cast(WIDE_MONEY).alias("open_value"),
+    ).withColumns({"quarter_start": start, "days": F.datediff(F.add_months(start, 3), start)})
+
+
 def days_sales_outstanding(ledger: DataFrame) -> DataFrame:
     """Per quarter with orders: sales, value still open at the quarter's end, and days sales outstanding.
 
-    An order is open at the end of quarter k when it was placed by then and
-    not paid by then (unpaid, or paid after that day). Each order is expanded
-    over the quarter ends at which it is open, a range bounded by the calendar
-    (up to the last quarter with orders), so no pairs of orders are formed.
     dso = open_value / sales * days in the quarter, truncated to 4 places.
     """
-    qi = quarter_index(F.col("order_date"))
-    last = ledger.agg(F.max(qi).alias("__last")).withColumn("__one", F.lit(1))
-    paid_qi = quarter_index(F.col("date_paid"))
-    open_until = F.when(F.col("date_paid").isNull(), F.col("__last")).otherwise(paid_qi - 1)
-    spans = ledger.select(qi.alias("__from"), "date_paid", "total_due").withColumn("__one", F.lit(1)).join(
-        F.broadcast(last), "__one"
-    )
-    open_rows = spans.where(open_until >= F.col("__from")).select(
-        F.explode(F.sequence(F.col("__from"), open_until)).alias("qi"), "total_due"
-    )
-    open_value = open_rows.groupBy("qi").agg(F.sum("total_due").alias("open_value"))
-    sales = ledger.groupBy(qi.alias("qi")).agg(F.sum("total_due").alias("sales"))
-    start = quarter_start_from_index(F.col("qi"))
-    days = F.datediff(F.add_months(start, 3), start)
-    joined = sales.join(open_value, "qi", "left")
-    return joined.select(
-        start.alias("quarter_start"),
+    return _sales_and_open_value(ledger).where(F.col("sales").isNotNull()).select(
+        "quarter_start",
         F.col("sales").cast(WIDE_MONEY).alias("sales"),
-        F.coalesce(F.col("open_value"), F.lit(0)).cast(WIDE_MONEY).alias("open_value"),
-        days.alias("days"),
-        truncated_quotient(F.coalesce(F.col("open_value"), F.lit(0)) * days, F.col("sales")).alias("dso"),
+        "open_value",
+        "days",
+        truncated_quotient(F.col("open_value") * F.col("days"), F.col("sales")).alias("dso"),
+    )
+
+
+def days_sales_outstanding_by_territory(ledger: DataFrame, territories: DataFrame) -> DataFrame:
+    """Days sales outstanding per quarter and order territory, to compare collection speed between territories.
+
+    Orders without a territory form one group. A territory has a row for each
+    quarter in which it has new or still open orders, up to the ledger's last
+    quarter; without sales in the quarter the ratio is NULL.
+    """
+    sales = F.coalesce(F.col("sales"), F.lit(0)).cast(WIDE_MONEY)
+    names = territories.select("territory_id", F.col("name").alias("territory_name"))
+    return _sales_and_open_value(ledger, "territory_id").join(names, "territory_id", "left").select(
+        "quarter_start",
+        "territory_id",
+        "territory_name",
+        sales.alias("sales_value"),
+        "open_value",
+        truncated_quotient(F.col("open_value") * F.col("days"), F.nullif(sales, F.lit(0))).cast(WIDE_MONEY).alias("days_sales_outstanding"),
+    )
+
+
+def receivables_rollforward(ledger: DataFrame) -> DataFrame:
+    """Per quarter: opening open value, new orders, payments and closing open value.
+
+    A payment settles its order in full on the later of order and payment date.
+    Quarters run without gaps from the first order to the last order or
+    settlement. The job fails if the last closing value is not the value of the
+    ledger's unpaid orders.
+    """
+    value, paid = F.col("total_due"), F.col("date_paid").isNotNull()
+    nothing = F.lit(0).cast(MONEY)
+    placed = F.struct(
+        quarter_index(F.col("order_date")).alias("qi"), value.alias("new"), nothing.alias("settled"), F.when(paid, nothing).otherwise(value).alias("unpaid")
+    )
+    settled = F.struct(
+        quarter_index(F.greatest("order_date", "date_paid")).alias("qi"), nothing.alias("new"), value.alias("settled"), nothing.alias("unpaid")
+    )
+    entries = ledger.select(F.explode(F.when(paid, F.array(placed, settled)).otherwise(F.array(placed))).alias("e")).select("e.*")
+    flows = entries.groupBy("qi").agg(*[F.sum(c).alias(c) for c in ("new", "settled", "unpaid")])
+    quarters = flows.agg(F.min("qi").alias("a"), F.max("qi").alias("b")).select(F.explode(F.sequence("a", "b")).alias("qi"))
+    filled = quarters.join(flows, "qi", "left").na.fill(0, ["new", "settled", "unpaid"])
+    # One row per quarter is left, so these windows are as short as the calendar.
+    so_far = Window.orderBy("qi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("new") - F.col("settled")).over(so_far)
+    rolled = filled.select("qi", "new", "settled", closing.alias("closing"), F.sum("unpaid").over(so_far).alias("unpaid"), F.lead("qi").over(Window.orderBy("qi")).alias("next"))
+    differs = F.raise_error(F.lit("the last closing value differs from the value of unpaid orders")).cast(WIDE_MONEY)
+    return rolled.select(
+        quarter_start_from_index(F.col("qi")).alias("quarter_start"),
+        (F.col("closing") - F.col("new") + F.col("settled")).cast(WIDE_MONEY).alias("opening_value"),
+        F.col("new").cast(WIDE_MONEY).alias("new_order_value"),
+        F.col("settled").cast(WIDE_MONEY).alias("payment_value"),
+        F.when(F.col("next").isNull() & (F.col("closing") != F.col("unpaid")), differs).otherwise(F.col("closing").cast(WIDE_MONEY)).alias("closing_value"),
+    )
+
+
+def term_change_impact(ledger: DataFrame) -> DataFrame:
+    """Per quarter and new term: orders whose customer had another term in the quarter just before.
+
+    Shows whether extended terms are earned or abused: value, overdue value
+    (paid after the due date), unpaid value and the overdue share. Orders are
+    summed per customer and quarter first, so the window over a customer's
+    quarters stays short however many orders the customer placed.
+    """
+    value, zero = F.col("total_due"), F.lit(0)
+    per_quarter = ledger.groupBy("customer_id", quarter_index(F.col("order_date")).alias("qi"), "term_days").agg(
+        F.count("*").alias("n"),
+        F.sum("total_due").alias("value"),
+        F.sum(F.when(F.col("date_paid") > F.col("due_date"), value).otherwise(zero)).alias("overdue"),
+        F.sum(F.when(F.col("date_paid").isNull(), value).otherwise(zero)).alias("unpaid"),
+    )
+    before = Window.partitionBy("customer_id").orderBy("qi")
+    known = per_quarter.withColumns({"last_qi": F.lag("qi").over(before), "last_term": F.lag("term_days").over(before)})
+    changed = known.where((F.col("last_qi") == F.col("qi") - 1) & (F.col("last_term") != F.col("term_days")))
+    sums = changed.groupBy("qi", "term_days").agg(*[F.sum(c).alias(c) for c in ("n", "value", "overdue", "unpaid")])
+    return sums.select(
+        quarter_start_from_index(F.col("qi")).alias("quarter_start"),
+        F.col("term_days").cast("int").alias("term_days"),
+        F.col("n").alias("order_count"),
+        F.col("value").cast(WIDE_MONEY).alias("orders_value"),
+        F.col("overdue").cast(WIDE_MONEY).alias("overdue_value"),
+        F.col("unpaid").cast(WIDE_MONEY).alias("unpaid_value"),
+        truncated_quotient(F.col("overdue"), F.nullif(F.col("value"), zero)).alias("overdue_share"),
     )
 
 

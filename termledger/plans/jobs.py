@@ -241,7 +241,23 @@ def receivables_aging(spark: SparkSession, path: str, as_of="2024-09-30") -> Dat
 
 def days_sales_outstanding(spark: SparkSession, path: str) -> DataFrame:
     """Per quarter: sales, value open at the quarter's end, and days sales outstanding."""
-    return reports.days_sales_outstanding(term_backfill(spark, path))
+    return reports.days_sales_outstanding(_ledger(read_feeds(spark, path)).orders)
+
+
+def days_sales_outstanding_by_territory(spark: SparkSession, path: str) -> DataFrame:
+    """Days sales outstanding per quarter and sales territory."""
+    feeds = read_feeds(spark, path)
+    return reports.days_sales_outstanding_by_territory(_ledger(feeds).orders, feeds.territories)
+
+
+def receivables_rollforward(spark: SparkSession, path: str) -> DataFrame:
+    """Opening open value, new orders, payments and closing open value per quarter."""
+    return reports.receivables_rollforward(_ledger(read_feeds(spark, path)).orders)
+
+
+def term_change_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Value and overdue share of orders whose customer's term changed from one quarter to the next."""
+    return reports.term_change_impact(term_backfill(spark, path))
 
 
 def payment_behaviour_by_quarter(spark: SparkSession, path: str) -> DataFrame:

@@ -107,3 +107,30 @@ def test_customer_summary_fails_on_zero_total(spark):
     bf = terms.backfill_terms(orders_df(spark, rows), holidays_df(spark))
     with pytest.raises(Exception):
         reports.customer_summary(bf, BEGIN, END).collect()
+
+
+def test_rollforward_of_the_small_ledger(spark):
+    got = [tuple(r) for r in reports.receivables_rollforward(backfilled(spark)).orderBy("quarter_start").collect()]
+    # Quarter, opening, new orders, payments, closing.
+    assert got == [
+        (D(2011, 4, 1), 0, 390, 310, 80),
+        (D(2011, 7, 1), 80, 500, 480, 100),
+        (D(2011, 10, 1), 100, 1090, 590, 600),
+    ]
+
+
+def test_impact_of_changed_terms(spark):
+    got = {tuple(r) for r in reports.term_change_impact(backfilled(spark)).collect()}
+    # Customers 1 and 3 are extended in the third quarter; customer 3 loses the term in the fourth.
+    assert got == {(D(2011, 7, 1), 21, 2, 320, 0, 0, 0), (D(2011, 10, 1), 14, 1, 100, 0, 0, 0)}
+
+
+def test_days_sales_outstanding_by_territory(spark):
+    orders = orders_df(spark).withColumn("territory_id", F.when(F.col("customer_id") == 3, 7).cast("long"))
+    territories = spark.createDataFrame([(7, "North"), (8, "South")], "territory_id long, name string")
+    got = {tuple(r) for r in reports.days_sales_outstanding_by_territory(orders, territories).where("territory_id = 7").collect()}
+    assert got == {
+        (D(2011, 4, 1), 7, "North", 80, 80, 91),
+        (D(2011, 7, 1), 7, "North", 120, 80, Decimal("61.3333")),
+        (D(2011, 10, 1), 7, "North", 100, 80, Decimal("73.6")),
+    }
