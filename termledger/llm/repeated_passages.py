@@ -153,7 +153,9 @@ def _settle(parts: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     where a core stands in different wholes.
     """
     cores = parts.groupBy("core").agg(F.count("*").alias("seen"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("seen > 1")
-    shared = stage(parts.join(cores.select("core", (F.col("low") == F.col("high")).alias("settled")), "core"), f"{name}-shared")
+    # Staged, since Spark splits a core that holds many rows only in a join that reads no aggregate directly.
+    cores = stage(cores.select("core", (F.col("low") == F.col("high")).alias("settled")), f"{name}-cores")
+    shared = stage(parts.join(cores, "core"), f"{name}-shared")
     unsettled = shared.where("not settled")
     others = [c for c in parts.columns if c not in ("core", "whole")]
     entries = stage(unsettled.groupBy("core", "whole").agg(F.count("*").alias("seen"), F.min(F.struct(*others)).alias("first")), f"{name}-dictionary")
