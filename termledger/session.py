@@ -8,14 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: ANSI arithmetic (money overflow and division by
 # zero raise), UTC session time, and adaptive execution so that joins choose a
-# broadcast from measured sizes, skewed partitions are split and small
-# shuffle partitions are coalesced.
+# broadcast from measured sizes, skewed partitions are split (also where that
+# costs a later step another shuffle) and small shuffle partitions are coalesced.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -59,15 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point `SparkContext.setCheckpointDir` at the session's checkpoint folder."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
-
-
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder below the checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/termledger/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -24,15 +24,6 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def committed_versions(spark: SparkSession, root: str, prefix: str = "epoch=") -> list[int]:
-    """Version numbers of folders `root/<prefix>N` whose write committed (a _SUCCESS marker)."""
-    out = []
-    for name in child_dirs(spark, root):
-        if name.startswith(prefix) and exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
-
-
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete `path` and everything below it."""
     fs, p = _fs(spark, path)

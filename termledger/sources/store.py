@@ -63,20 +63,6 @@ def remove_staged(spark: SparkSession) -> int:
     return removed
 
 
-def write_orders(orders: DataFrame, path: str) -> None:
-    """Write ledger orders to a new folder `path`, partitioned by order quarter."""
-    out = orders.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields]).withColumn(
-        QUARTER_COLUMN, F.trunc("order_date", "quarter")
-    )
-    _clustered(out).write.mode("errorifexists").partitionBy(QUARTER_COLUMN).parquet(path)
-
-
-def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Read ledger orders written by `write_orders`, with the declared schema."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields])
-
-
 class LedgerStore:
     """Versioned ledger tables below `root`, each version written once.
 
