@@ -289,6 +289,43 @@ def receivables_rollforward(ledger: DataFrame) -> DataFrame:
     )
 
 
+def customer_statements(ledger: DataFrame, begin, end) -> DataFrame:
+    """Per customer an opening balance, then each order and payment dated `begin` to `end` with the balance after it.
+
+    An order adds its value on its date; a payment takes it off on the later of
+    order and payment date. Entries run by date, orders before payments, then by
+    order_id. Every customer with an order by `end` has an opening row. Balances
+    are first summed per day and then within the day, so a customer with very
+    many orders is spread over as many groups as there are days.
+    """
+    first, last = lit_date(begin), lit_date(end)
+    value = F.col("total_due").cast(WIDE_MONEY)
+    placed = F.struct(F.lit("order").alias("entry_type"), F.col("order_date").cast("date").alias("entry_date"), value.alias("amount"))
+    settled = F.struct(F.lit("payment").alias("entry_type"), F.greatest("order_date", "date_paid").cast("date").alias("entry_date"), (-value).cast(WIDE_MONEY).alias("amount"))
+    both = F.when(F.col("date_paid").isNotNull(), F.array(placed, settled)).otherwise(F.array(placed))
+    entries = ledger.select("customer_id", "order_id", "due_date", F.inline(both)).where(F.col("entry_date") <= last)
+
+    per_day = entries.groupBy("customer_id", "entry_date").agg(F.sum("amount").cast(WIDE_MONEY).alias("day_amount"))
+    earlier = Window.partitionBy("customer_id").orderBy("entry_date").rowsBetween(Window.unboundedPreceding, -1)
+    brought = per_day.withColumn("brought", F.coalesce(F.sum("day_amount").over(earlier), F.lit(0)).cast(WIDE_MONEY))
+    so_far = Window.partitionBy("customer_id", "entry_date").orderBy("entry_type", "order_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = entries.where(F.col("entry_date") >= first).withColumn("so_far", F.sum("amount").over(so_far))
+    lines = within.join(brought, ["customer_id", "entry_date"]).select(
+        "customer_id", "order_id", "entry_type", "entry_date", "due_date", "amount", (F.col("brought") + F.col("so_far")).cast(WIDE_MONEY).alias("balance")
+    )
+    before = F.coalesce(F.sum(F.when(F.col("entry_date") < first, F.col("day_amount"))), F.lit(0)).cast(WIDE_MONEY)
+    opening = per_day.groupBy("customer_id").agg(before.alias("amount")).select(
+        "customer_id",
+        F.lit(None).cast("long").alias("order_id"),
+        F.lit("opening").alias("entry_type"),
+        first.alias("entry_date"),
+        F.lit(None).cast("date").alias("due_date"),
+        "amount",
+        F.col("amount").alias("balance"),
+    )
+    return opening.unionByName(lines)
+
+
 def term_change_impact(ledger: DataFrame) -> DataFrame:
     """Per quarter and new term: orders whose customer had another term in the quarter just before.
 

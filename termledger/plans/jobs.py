@@ -17,7 +17,7 @@ from termledger.operators.payments import current_payment_dates as _current_paym
 from termledger.operators.versions import current_versions, split_at, upsert
 from termledger.sources.feeds import Feeds, read_feeds
 from termledger.functions.calendar import calendar_span
-from termledger.functions.dates import require_quarter_start
+from termledger.functions.dates import lit_date, require_quarter_start
 from termledger.sources.store import stage
 
 REPORT_BEGIN, REPORT_END = "2023-01-01", "2023-12-31"
@@ -63,6 +63,15 @@ def corrected_ledger(feeds: Feeds, cutoff=RECEIPT_CUTOFF) -> tuple[Ledger, DataF
     return ledger, refresh.payment_corrections_apply(old, late)
 
 
+def known_feeds(feeds: Feeds, as_of) -> Feeds:
+    """The feeds as they stood at the end of the day `as_of`: no order or receipt recorded later."""
+    end = F.date_add(lit_date(as_of), 1).cast("timestamp_ntz")
+    return feeds.replace(
+        order_headers=feeds.order_headers.where(F.col("modified_date") < end),
+        payment_receipts=feeds.payment_receipts.where(F.col("recorded_at") < end),
+    )
+
+
 # Loading -----------------------------------------------------------------
 
 
@@ -255,6 +264,11 @@ def receivables_rollforward(spark: SparkSession, path: str) -> DataFrame:
     return reports.receivables_rollforward(_ledger(read_feeds(spark, path)).orders)
 
 
+def customer_statements(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
+    """Opening balance, orders and payments of every customer over a date range, with the balance owed."""
+    return reports.customer_statements(term_backfill(spark, path), begin, end)
+
+
 def term_change_impact(spark: SparkSession, path: str) -> DataFrame:
     """Value and overdue share of orders whose customer's term changed from one quarter to the next."""
     return reports.term_change_impact(term_backfill(spark, path))
@@ -399,18 +413,18 @@ def approx_product_heavy_hitters(spark: SparkSession, path: str, begin=REPORT_BE
 # Models ------------------------------------------------------------------
 
 
-def late_payment_classifier(spark: SparkSession, path: str, as_of="2024-09-30") -> DataFrame:
-    """Open orders scored by their chance of being paid late or not at all."""
+def late_payment_classifier(spark: SparkSession, path: str, as_of=LAST_QUARTER_END) -> DataFrame:
+    """Open orders not yet due on a date, scored by their chance of being paid late or not at all."""
     from termledger.operators import models
 
-    return models.late_payment_scores(term_backfill(spark, path), as_of)
+    return models.late_payment_scores(_backfilled(known_feeds(read_feeds(spark, path), as_of))[1], as_of)
 
 
-def payment_delay_forecast(spark: SparkSession, path: str, as_of="2024-09-30", since=LAST_QUARTER_BEGIN) -> DataFrame:
+def payment_delay_forecast(spark: SparkSession, path: str, since=LAST_QUARTER_BEGIN) -> DataFrame:
     """Forecast days to payment of the orders placed since a date, from earlier payments."""
     from termledger.operators import models
 
-    return models.payment_delay_forecast(term_backfill(spark, path), as_of, since)
+    return models.payment_delay_forecast(term_backfill(spark, path), since)
 
 
 def customer_payment_segments(spark: SparkSession, path: str, as_of="2024-09-30", k: int = 4) -> DataFrame:

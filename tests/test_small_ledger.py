@@ -119,6 +119,16 @@ def test_rollforward_of_the_small_ledger(spark):
     ]
 
 
+def test_statements_end_at_the_open_value(spark):
+    ledger = backfilled(spark)
+    got = reports.customer_statements(ledger, "2011-07-01", "2011-09-30").orderBy("customer_id", "entry_date", "entry_type").collect()
+    opening = {r.customer_id: r.balance for r in got if r.entry_type == "opening"}
+    assert sum(opening.values()) == 80
+    last = opening | {c: opening[c] + sum(r.amount for r in got if r.customer_id == c and r.order_id) for c in opening}
+    assert sum(last.values()) == 100
+    assert all(r.amount > 0 for r in got if r.entry_type == "order") and all(r.amount < 0 for r in got if r.entry_type == "payment")
+
+
 def test_impact_of_changed_terms(spark):
     got = {tuple(r) for r in reports.term_change_impact(backfilled(spark)).collect()}
     # Customers 1 and 3 are extended in the third quarter; customer 3 loses the term in the fourth.
