@@ -1,149 +1,127 @@
-"""Language-model scores by stupid backoff over character n-grams, for corpora of any size.
-
-The counts of all n-grams of the corpus are tables, partitioned by n-gram. Joining
-each n-gram to its prefix and its shorter suffix gives it a score: its count over
-its prefix's count, or, if it was seen too rarely, a fixed share of the shorter
-n-gram's score. Documents are then scored in groups: the distinct n-grams of a
-group are joined to the scores, and each document sums those of its own n-grams.
-
-N-grams are made of UTF-8 bytes, so every language and script has the same small
-alphabet and an n-gram of up to seven bytes is one exact 64-bit number.
+"""Language-model scores by stupid backoff over word n-grams, for corpora of any size.
+
+A document is scored by how often its n-grams occur in all other documents, so
+a text can't vouch for itself. An n-gram seen elsewhere, even once, scores its
+count over that of the n-gram without its last word; only one with a count of
+zero falls back to a fixed share of the score of the n-gram without its first word.
+
+N-grams are 64-bit hashes, and their counts are a table dealt out by hash.
+Documents are scored in groups. Each group sends every part of the table the
+distinct n-grams that belong there with its own counts. The part adds up what
+all groups sent and answers each with the totals, in the order in which it was
+asked, so n-grams travel once and only numbers come back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termledger.llm.text_arrays import Texts, slices, texts_of
-from termledger.sources.store import stage
+from termledger.llm.text_arrays import Texts, mix, texts_of
 
-ORDER = 5
-MIN_COUNT = 3
+ORDER = 2
 BACKOFF = 0.4
 GROUP_BYTES = 6 << 20
+PART_BYTES = 16 << 20
+LEAST_PARTS = 512
+_NO_WORDS = np.zeros(1, np.uint64)
 
 
-def grams(texts: Texts, order: int) -> np.ndarray:
-    """The n-gram that ends at each byte: of `order` bytes, or fewer near the start of a text.
-
-    The number holds the n-gram's bytes, the last one lowest, and its length above them.
-    """
-    key = texts.data.astype(np.int64)
-    for k in range(1, min(order, len(key))):
-        key[k:] |= texts.data[:-k].astype(np.int64) << (8 * k)
-    key |= order << 56
+def grams(texts: Texts, order: int) -> list[np.ndarray]:
+    """For each length up to `order`, the n-gram that ends at each word; 0, the n-gram of no words, where the text has too few before it."""
+    words = texts.word_hashes
+    place = np.arange(len(words)) - np.repeat(texts.word_offsets[:-1], np.diff(texts.word_offsets))
+    found = [words]
     for k in range(1, order):
-        # The k-th byte of each text long enough has only k bytes to look at.
-        place = texts.offsets[:-1][np.diff(texts.offsets) >= k] + k - 1
-        key[place] = key[place] & ((1 << (8 * k)) - 1) | k << 56
-    return key
+        longer = np.zeros_like(words)
+        longer[1:] = mix(mix(found[-1][:-1] + np.uint64(k)) ^ words[1:])
+        longer[place < k] = 0
+        found.append(longer)
+    return found
 
 
-def gram_counts(rows: DataFrame, order: int) -> DataFrame:
-    """`gram`, `n`: how often each n-gram of `order` bytes, or at the start of a text of fewer, occurs."""
+def _packed(parts: Iterable[np.ndarray]) -> pa.Array:
+    """Each array of 64-bit numbers as one binary value: all first bytes, then all second bytes, and so on, which compresses well."""
+    return pa.array([part.view(np.uint8).reshape(-1, 8).T.tobytes() for part in parts], pa.binary())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in slices(batch, "text"):
-                found, n = np.unique(grams(texts, order), return_counts=True)
-                yield pa.record_batch([pa.array(found), pa.array(n)], names=["gram", "n"])
 
-    return rows.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(value, np.uint8).reshape(8, -1).T).view(kind).ravel() for value in column.to_pylist()]
 
 
-def _length(gram: str = "gram"):
-    return F.shiftright(gram, 56)
+def _own_counts(found: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each n-gram occurs in its own text."""
+    _, place, n = np.unique(mix(found ^ mix(text.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True)
+    return n[place]
 
 
-def _suffix(gram: str = "gram"):
-    """The n-gram without its first byte."""
-    bytes_left = f"shiftright({gram}, 56) - 1"
-    return F.expr(f"({gram} & (shiftleft(1L, cast(8 * ({bytes_left}) as int)) - 1)) | shiftleft({bytes_left}, 56)")
+def word_scores(texts: Texts, order: int, backoff: float, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The logarithm of the score of each word after those before it; `totals` are the corpus counts of the n-grams `known`, in ascending order."""
+    words = np.diff(texts.word_offsets)
+    text = np.repeat(np.arange(len(texts)), words)
+    # The n-gram of no words occurs at every word. A corpus of one text has no other words.
+    before = np.maximum(totals[0] - words[text], 1)
+    score = -np.log(before)
+    for k, found in enumerate(grams(texts, order)):
+        n = totals[np.searchsorted(known, found)] - _own_counts(found, text)
+        seen = (found != 0) & (n > 0)
+        shorter = np.where(found != 0, score + np.log(backoff), score)
+        score = np.where(seen, np.log(np.where(seen, n, 1) / np.where(seen, before, 1)), shorter)
+        # The first words of the next longer n-gram are this one, a word earlier.
+        before = np.concatenate([[1], n[:-1]]) if len(n) else n
+    return score
 
 
-def _prefix(gram: str = "gram"):
-    """The n-gram without its last byte."""
-    return F.expr(f"(shiftright({gram} & 72057594037927935L, 8)) | shiftleft(shiftright({gram}, 56) - 1, 56)")
+def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
+    """Every document with `n_words`, `log_score`, the sum over its words, and `mean_score` per word.
 
-
-def gram_scores(counts: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, backoff: float = BACKOFF) -> DataFrame:
-    """`gram`, `score`: the natural logarithm of the stupid-backoff score of each n-gram in `counts`.
-
-    The score of an n-gram seen at least `min_count` times is its count over
-    that of its prefix; else it is `backoff` times the score of the n-gram
-    without its first byte. Single bytes score their share of all bytes.
-    """
-    tables = {order: counts}
-    for k in range(order - 1, 0, -1):
-        # Each n-gram of k bytes is the end of one of k + 1 bytes, or stands at the start of a text.
-        longer = tables[k + 1]
-        ends = longer.where(_length() == k + 1).select(_suffix().alias("gram"), "n")
-        tables[k] = stage(ends.unionByName(longer.where(_length() <= k)).groupBy("gram").agg(F.sum("n").alias("n")), f"grams-{k}")
-    total = tables[1].agg(F.sum("n")).first()[0] or 1
-    scores = tables[1].select("gram", F.log(F.col("n") / total).alias("score"))
-    for k in range(2, order + 1):
-        full = tables[k].where(_length() == k).select("gram", "n", _prefix().alias("prefix"), _suffix().alias("suffix"))
-        # A prefix is counted wherever its bytes occur, so at least as often as the n-gram.
-        before = tables[k - 1].where(_length() == k - 1).select(F.col("gram").alias("prefix"), F.col("n").alias("prefix_n"))
-        shorter = scores.where(_length() == k - 1).select(F.col("gram").alias("suffix"), F.col("score").alias("shorter"))
-        scored = full.join(before, "prefix").join(shorter, "suffix").select(
-            "gram", F.when(F.col("n") >= min_count, F.log(F.col("n") / F.col("prefix_n"))).otherwise(F.col("shorter") + float(np.log(backoff))).alias("score")
-        )
-        scores = stage(scored.unionByName(scores), f"gram-scores-{k}")
-    return scores
-
-
-def score_documents(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = ORDER, min_count: int = MIN_COUNT, backoff: float = BACKOFF
-) -> DataFrame:
-    """Every document with `n_bytes`, `log_score`, the sum over its bytes, and `mean_score` per byte.
-
-    The model is counted over all of `docs`. Scores are negative; the higher the
-    mean, the more a text is like the rest. Null and empty texts have sum 0 and
-    a null mean. Repeated rows count and are returned each time. Other columns
-    of `docs` are ignored.
+    The model is counted over all other rows of `docs`. Scores are negative or
+    zero; the higher the mean, the more a text is like the rest. A word that no
+    other document has scores `backoff` times one occurrence. Texts without a
+    word, null ones included, have sum 0 and a null mean. Repeated rows count
+    for each other and are returned each time. Other columns of `docs` are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    counts = stage(gram_counts(rows, order), "gram-counts")
-    scores = gram_scores(counts, order, min_count, backoff)
-    groups = max(1, (counts.agg(F.sum("n")).first()[0] or 0) // GROUP_BYTES)
-    grouped = rows.withColumn("part", F.pmod(F.xxhash64("id", F.length("text")), F.lit(groups)))
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by group, so each group asks for an n-gram once or, if batches cut it, a few times.
-        for batch in batches:
-            part = batch.column("part").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-            for a, b in zip(cuts, cuts[1:]):
-                if b > a:
-                    found = np.unique(grams(texts_of(batch.column("text").slice(a, b - a)), order))
-                    yield pa.record_batch([pa.array(np.full(len(found), part[a])), pa.array(found)], names=["part", "gram"])
-
-    asked = grouped.repartition("part").sortWithinPartitions("part").select("part", "text").mapInArrow(wanted, "part long, gram long")
-    answers = asked.join(scores, "gram").select("part", "gram", "score")
-
-    def summed(texts: pa.Table, known: pa.Table) -> pa.Table:
-        gram, score = known["gram"].to_numpy(), known["score"].to_numpy()
-        ascending = np.argsort(gram)
-        gram, score = gram[ascending], score[ascending]
-        sums = []
-        for batch in texts.combine_chunks().to_batches():
-            for _, some in slices(batch, "text"):
-                found = score[np.searchsorted(gram, grams(some, order))] if len(some.data) else np.zeros(0)
-                total = np.concatenate([[0.0], np.cumsum(found)])
-                sums.append(total[some.offsets[1:]] - total[some.offsets[:-1]])
-        size = np.diff(texts_of(texts["text"]).offsets)
-        total = np.concatenate(sums) if sums else np.zeros(0)
-        mean = pa.array(total / np.maximum(size, 1), mask=size == 0)
-        return pa.table({id_column: texts["id"], "n_bytes": pa.array(size), "log_score": pa.array(total), "mean_score": mean})
-
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = size // GROUP_BYTES + 1
+    bits = (max(LEAST_PARTS, size // PART_BYTES) - 1).bit_length()
+    # Both readers take the same columns, so that Spark deals the texts out once.
+    grouped = rows.withColumn("group", F.pmod(F.xxhash64("id", F.length("text")), F.lit(groups))).repartition("group")
+
+    def distinct(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        found, n = np.unique(np.concatenate([_NO_WORDS, *grams(texts, order)]), return_counts=True)
+        n[0] = len(texts.words[0])
+        return found, n
+
+    def ask(table: pa.Table) -> pa.Table:
+        found, n = distinct(texts_of(table["text"]))
+        part, starts = np.unique(found >> np.uint64(64 - bits), return_index=True)
+        group = pa.array(np.full(len(part), table["group"][0].as_py()))
+        return pa.table({"part": part.astype(np.int64), "group": group, "grams": _packed(np.split(found, starts[1:])), "n": _packed(np.split(n, starts[1:]))})
+
+    def answer(table: pa.Table) -> pa.Table:
+        asked = _unpacked(table["grams"], np.uint64)
+        _, place = np.unique(np.concatenate(asked), return_inverse=True)
+        totals = np.bincount(place, np.concatenate(_unpacked(table["n"], np.int64))).astype(np.int64)[place]
+        return pa.table({"group": table["group"], "part": table["part"], "n": _packed(np.split(totals, np.cumsum([len(a) for a in asked])[:-1]))})
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts_of(table["text"])
+        known, _ = distinct(texts)
+        totals = np.concatenate(_unpacked(answers.sort_by("part")["n"], np.int64))
+        sums = np.concatenate([[0.0], np.cumsum(word_scores(texts, order, backoff, known, totals))])[texts.word_offsets]
+        words, total = np.diff(texts.word_offsets), np.diff(sums)
+        mean = pa.array(total / np.maximum(words, 1), mask=words == 0)
+        return pa.table({id_column: table["id"], "n_words": words, "log_score": total, "mean_score": mean})
+
+    asked = grouped.groupBy("group").applyInArrow(ask, "part long, group long, grams binary, n binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "group long, part long, n binary")
     kind = rows.schema["id"].dataType.simpleString()
-    return grouped.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(summed, f"`{id_column}` {kind}, n_bytes long, log_score double, mean_score double")
+    return grouped.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(score, f"`{id_column}` {kind}, n_words long, log_score double, mean_score double")
 
 
 def document_language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

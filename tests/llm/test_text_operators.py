@@ -135,23 +135,33 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert resolved == {i: (*size(t), *(("revisit", 3) if i == 5 else ("response", None))) for i, _, t in pages}
 
 
-def test_language_scores(docs, texts):
-    """Against counts kept in a dictionary."""
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_scores(docs, texts, order):
+    """Against counts of word n-grams kept in dictionaries, with those of the scored text taken off."""
     from collections import Counter
     from math import log
 
-    raw = {i: (t or "").encode() for i, t in texts}
-    seen = Counter(t[a - k : a] for t in raw.values() for a in range(1, len(t) + 1) for k in range(1, min(5, a) + 1))
-    total = sum(n for g, n in seen.items() if len(g) == 1)
+    words = {i: plain.WORD.findall(t or "") for i, t in texts}
+    counts = {i: Counter(tuple(w[a - k : a]) for a in range(1, len(w) + 1) for k in range(min(order, a) + 1)) for i, w in words.items()}
+    everywhere = sum(counts.values(), Counter())
 
-    def score(g):
-        if len(g) == 1:
-            return log(seen[g] / total)
-        return log(seen[g] / seen[g[:-1]]) if seen[g] >= 3 else log(0.4) + score(g[1:])
+    def score(gram, own):
+        others = lambda g: everywhere[g] - own[g]
+        if not gram:
+            return -log(others(()))
+        return log(others(gram) / others(gram[:-1])) if others(gram) else log(0.4) + score(gram[1:], own)
 
-    got = by_id(language_model.score_documents(docs), "log_score")
-    for i, t in raw.items():
-        assert got[i][0] == pytest.approx(sum(score(t[max(0, a - 5) : a]) for a in range(1, len(t) + 1)), abs=1e-6)
+    got = by_id(language_model.score_documents(docs, order=order), "n_words", "log_score")
+    for i, w in words.items():
+        want = sum(score(tuple(w[max(0, a - order) : a]), counts[i]) for a in range(1, len(w) + 1))
+        assert got[i] == (len(w), pytest.approx(want, abs=1e-6))
+
+
+def test_language_scores_know_word_order(spark):
+    """The same words in an order that one other text has, and in one that none has."""
+    rows = [(1, "the old ship left the quiet harbour"), (2, "the old ship left the quiet harbour"), (3, "harbour the left old quiet ship the")]
+    got = by_id(language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")), "mean_score")
+    assert got[1] == got[2] and got[1][0] > got[3][0] + 0.5
 
 
 def test_quality_scores_tell_held_out_junk_from_prose(spark):
