@@ -48,7 +48,9 @@ def first_seen(spark: SparkSession, digests: str, work_dir: str) -> DataFrame:
         session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = session.readStream.schema(spark.read.parquet(digests).schema).parquet(digests)
-    state = arrivals.groupBy("digest").agg(F.min(F.struct("id", "file")).alias("first"), F.count("*").alias("group_size"))
+    # A null would be the smallest id, so whether there is one comes first.
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "file"))
+    state = arrivals.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size"))
     changes = f"{work_dir}/changes"
 
     def save(batch: DataFrame, number: int) -> None:

@@ -56,6 +56,13 @@ def test_exact_copies(docs, texts, digest):
     assert got == plain.exact_groups(texts)
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.lit("all")])
+def test_a_copy_without_an_id_does_not_stay_for_one_with_an_id(spark, digest):
+    frame = spark.createDataFrame([(None, "same text"), (4, "same text"), (2, "same  text"), (None, "alone")], "doc_id long, text string")
+    got = {tuple(r) for r in exact_dedup.find_copies(frame, digest=digest).select("doc_id", "keep_id", "group_size", "kept").collect()}
+    assert got == {(None, 2, 3, False), (4, 2, 3, False), (2, 2, 3, True), (None, None, 1, True)}
+
+
 def test_near_duplicates(docs, texts):
     prints = {i: plain.simhash(t) for i, t in texts}
     groups = plain.components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
