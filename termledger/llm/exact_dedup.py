@@ -103,12 +103,15 @@ def find_copies(
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` without those that copy a document with a smaller `doc_id`.
+    """One row of `docs` for each text: the one with the smallest `doc_id`.
 
-    Rows without a `doc_id` stay, since they can't be matched to a verdict.
+    A row that comes several times, with one `doc_id` or none, stays once.
     """
-    dropped = find_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # An id may come with several texts, so rows are matched to verdicts by both. A null id adds nothing to the key.
+    key = lambda digest: F.concat_ws(" ", digest, F.col("doc_id").cast("string")).alias("copy_key")
+    dropped = find_copies(docs).where("not kept").select(key(F.col("text_sha256")))
+    keyed = docs.select("*", key(sha256(normalised(F.col("text")))))
+    return keyed.join(dropped, "copy_key", "left_anti").dropDuplicates(["copy_key"]).select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

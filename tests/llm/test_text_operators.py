@@ -63,6 +63,13 @@ def test_a_copy_without_an_id_does_not_stay_for_one_with_an_id(spark, digest):
     assert got == {(None, 2, 3, False), (4, 2, 3, False), (2, 2, 3, True), (None, None, 1, True)}
 
 
+def test_each_text_leaves_exact_deduplication_once(spark):
+    """Rows that come twice, with and without an id, and an id that has two texts, one of them a copy."""
+    rows = [(1, "twice"), (1, "twice"), (None, "twice"), (None, "no id"), (None, "no id"), (3, "twice"), (3, "own text"), (4, None), (5, "")]
+    kept = exact_dedup.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, "twice"), (None, "no id"), (3, "own text"), (4, None)], key=str)
+
+
 def test_near_duplicates(docs, texts):
     prints = {i: plain.simhash(t) for i, t in texts}
     groups = plain.components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
