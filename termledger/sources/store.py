@@ -31,8 +31,8 @@ def _clustered(orders: DataFrame) -> DataFrame:
     return orders.repartitionByRange(QUARTER_COLUMN, "customer_id", "order_id")
 
 
-# Folders written by `stage` in this process, so that they can be removed once read.
-_STAGED: list[str] = []
+# Tables written by `stage` in this process and their folders, so that they can be removed once read.
+_STAGED: list[tuple[DataFrame, str]] = []
 
 
 def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
@@ -45,8 +45,22 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = fresh_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    _STAGED.append(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    _STAGED.append((staged, path))
+    return staged
+
+
+def unstage(staged: DataFrame) -> None:
+    """Delete the folder behind a table that `stage` returned, once nothing reads it any more.
+
+    Jobs that replace a large staged table in every round call this, so that
+    only the newest one takes up disk space.
+    """
+    from termledger.sources.fs import delete_tree
+
+    for entry in [e for e in _STAGED if e[0] is staged]:
+        _STAGED.remove(entry)
+        delete_tree(staged.sparkSession, entry[1])
 
 
 def remove_staged(spark: SparkSession) -> int:
@@ -58,7 +72,7 @@ def remove_staged(spark: SparkSession) -> int:
 
     removed = 0
     while _STAGED:
-        delete_tree(spark, _STAGED.pop())
+        delete_tree(spark, _STAGED.pop()[1])
         removed += 1
     return removed
 
