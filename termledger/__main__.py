@@ -12,6 +12,7 @@ import argparse
 import inspect
 
 from termledger.plans import jobs, streams
+from termledger.plans.runs import remove_stored
 from termledger.session import build_session
 from termledger.sources.store import remove_staged
 
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     result = fn(spark, args.feeds, **{k: _value(v) for k, v in params.items()})
     result.write.mode("errorifexists").parquet(args.output)
     remove_staged(spark)
+    remove_stored(spark)
 
 
 if __name__ == "__main__":

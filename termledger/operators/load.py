@@ -16,8 +16,7 @@ whenever the parent side is measured small.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +28,6 @@ from termledger.functions.calendar import distinct_holidays
 from termledger.sources.feeds import Feeds
 
 
-@dataclass(frozen=True)
-class Ledger:
-    """The typed ledger tables, and the rows quarantined on the way in."""
-
-    territories: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    lines: DataFrame
-    holidays: DataFrame
-    quarantine: DataFrame
-
-    def replace(self, **tables: DataFrame) -> "Ledger":
-        values = {name: getattr(self, name) for name in self.__dataclass_fields__}
-        values.update(tables)
-        return Ledger(**values)
-
-
 # Column rules per feed: (column, rule, limit). not_null marks a NULL,
 # too_long a string over `limit` characters (counted untrimmed, in Unicode
 # characters) and out_of_range a quantity outside the 16-bit range.
@@ -115,10 +96,12 @@ def rule_flags(df: DataFrame, table: str) -> DataFrame:
 def with_parent_check(child: DataFrame, column: str, parent_keys: DataFrame, parent_key: str) -> DataFrame:
     """Append ("column", "orphan") to `__broken` when a non-null `column` has no parent.
 
-    `parent_keys` holds distinct parent keys in column `parent_key`.
+    `parent_keys` holds distinct parent keys in column `parent_key`; its other
+    columns are added to the child's rows.
     """
     marker = f"__has_{column}"
-    keys = parent_keys.select(F.col(parent_key).alias(column), F.lit(True).alias(marker))
+    others = [c for c in parent_keys.columns if c != parent_key]
+    keys = parent_keys.select(F.col(parent_key).alias(column), F.lit(True).alias(marker), *others)
     joined = child.join(keys, column, "left")
     orphan = F.col(column).isNotNull() & F.col(marker).isNull()
     hit = F.struct(F.lit(column).alias("column_name"), F.lit("orphan").alias("rule"))
@@ -127,14 +110,16 @@ def with_parent_check(child: DataFrame, column: str, parent_keys: DataFrame, par
     ).drop(marker)
 
 
+def quarantine_entries(df: DataFrame, table: str, broken: str = "__broken") -> DataFrame:
+    """One row for each rule that a row of `df` breaks: table_name, row_key, rule, column_name."""
+    return df.select(
+        F.lit(table).alias("table_name"), F.col(KEYS[table]).cast("long").alias("row_key"), F.explode(broken).alias("b")
+    ).select("table_name", "row_key", F.col("b.rule").alias("rule"), F.col("b.column_name").alias("column_name"))
+
+
 def _split(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Valid rows (helper columns dropped) and their quarantine entries."""
-    key = KEYS[table]
-    valid = df.where(F.size("__broken") == 0).drop("__broken")
-    bad = df.where(F.size("__broken") > 0).select(
-        F.lit(table).alias("table_name"), F.col(key).cast("long").alias("row_key"), F.explode("__broken").alias("b")
-    ).select("table_name", "row_key", F.col("b.rule").alias("rule"), F.col("b.column_name").alias("column_name"))
-    return valid, bad
+    return df.where(F.size("__broken") == 0).drop("__broken"), quarantine_entries(df, table)
 
 
 def ledger_orders_from_headers(headers: DataFrame, paid: DataFrame | None) -> DataFrame:
@@ -173,45 +158,100 @@ def valid_dimensions(territories: DataFrame, customer_accounts: DataFrame):
     return terr, terr_bad, cust, cust_bad
 
 
+def _flagged_lines(order_lines: DataFrame, orders: DataFrame, product_ids: DataFrame) -> DataFrame:
+    flagged = rule_flags(current_versions(order_lines, "detail_id"), "order_lines")
+    flagged = with_parent_check(flagged, "order_id", orders, "order_id")
+    return with_parent_check(flagged, "product_id", product_ids, "product_id")
+
+
+def _typed_lines(lines: DataFrame, *others) -> DataFrame:
+    # A quantity outside the 16-bit range is a broken rule, and null here.
+    quantity = F.col("order_qty").try_cast("short").alias("order_qty")
+    return lines.select("detail_id", "order_id", "product_id", quantity, "unit_price", "line_total", *others)
+
+
 def load_lines(order_lines: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid current lines in the ledger's line schema, and their quarantine entries.
 
     `order_ids` and `product_ids` are the keys of valid orders and products.
     """
-    flagged = rule_flags(current_versions(order_lines, "detail_id"), "order_lines")
-    flagged = with_parent_check(flagged, "order_id", order_ids, "order_id")
-    flagged = with_parent_check(flagged, "product_id", product_ids, "product_id")
-    lines, bad = _split(flagged, "order_lines")
-    typed = lines.select(
-        "detail_id",
-        "order_id",
-        "product_id",
-        F.col("order_qty").cast("short").alias("order_qty"),
-        "unit_price",
-        "line_total",
-    )
-    return typed, bad
+    lines, bad = _split(_flagged_lines(order_lines, order_ids, product_ids), "order_lines")
+    return _typed_lines(lines), bad
 
 
-def load_ledger(feeds: Feeds, with_payments: bool = True) -> Ledger:
-    """Typed ledger tables from raw feeds; see the module docstring for the rules.
+def checked_lines(order_lines: DataFrame, orders: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """All current lines with `broken`, the rules they break, and their order's quarter.
 
-    Without payments the receipts are not read and every paid date is null.
+    `orders` holds order_id and order_quarter of valid orders. A line that
+    breaks a rule has no quarter, whatever its order.
     """
-    terr, terr_bad, cust, cust_bad = valid_dimensions(feeds.territories, feeds.customer_accounts)
-    prod, prod_bad = _split(rule_flags(feeds.product_catalog, "product_catalog"), "product_catalog")
-
-    headers, head_bad = valid_headers(current_versions(feeds.order_headers, "order_id"), cust.select("customer_id"))
-
-    ledger_lines, line_bad = load_lines(feeds.order_lines, headers.select("order_id"), prod.select("product_id"))
-    orders = ledger_orders_from_headers(headers, paid_dates(feeds.payment_receipts) if with_payments else None)
-    quarantine = reduce(DataFrame.unionByName, [terr_bad, cust_bad, prod_bad, head_bad, line_bad])
-    return Ledger(
-        territories=terr,
-        customers=cust,
-        products=prod,
-        orders=orders,
-        lines=ledger_lines,
-        holidays=distinct_holidays(feeds.holiday_calendar),
-        quarantine=quarantine,
-    )
+    flagged = _flagged_lines(order_lines, orders, product_ids)
+    quarter = F.when(F.size("__broken") == 0, F.col("order_quarter")).alias("order_quarter")
+    return _typed_lines(flagged, F.col("__broken").alias("broken"), quarter)
+
+
+class Ledger:
+    """The typed ledger tables of some feeds, and the rows rejected on the way; see the module docstring for the rules.
+
+    Each table is planned when it is first asked for, so a job that reads orders
+    alone plans no lines. Without payments the receipts are not read and every
+    paid date is null.
+    """
+
+    def __init__(self, feeds: Feeds, with_payments: bool = True):
+        self.feeds = feeds
+        self.with_payments = with_payments
+
+    @cached_property
+    def _dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        return valid_dimensions(self.feeds.territories, self.feeds.customer_accounts)
+
+    @cached_property
+    def _products(self) -> tuple[DataFrame, DataFrame]:
+        return _split(rule_flags(self.feeds.product_catalog, "product_catalog"), "product_catalog")
+
+    @cached_property
+    def _headers(self) -> tuple[DataFrame, DataFrame]:
+        return valid_headers(current_versions(self.feeds.order_headers, "order_id"), self.customers.select("customer_id"))
+
+    @cached_property
+    def _lines(self) -> tuple[DataFrame, DataFrame]:
+        return load_lines(self.feeds.order_lines, self._headers[0].select("order_id"), self.products.select("product_id"))
+
+    @property
+    def territories(self) -> DataFrame:
+        return self._dimensions[0]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._dimensions[2]
+
+    @property
+    def products(self) -> DataFrame:
+        return self._products[0]
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return ledger_orders_from_headers(self._headers[0], paid_dates(self.feeds.payment_receipts) if self.with_payments else None)
+
+    @property
+    def lines(self) -> DataFrame:
+        return self._lines[0]
+
+    @cached_property
+    def holidays(self) -> DataFrame:
+        return distinct_holidays(self.feeds.holiday_calendar)
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Every rejected row with each rule it breaks."""
+        return self.quarantine_without_lines.unionByName(self._lines[1])
+
+    @cached_property
+    def quarantine_without_lines(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, [self._dimensions[1], self._dimensions[3], self._products[1], self._headers[1]])
+
+
+def load_ledger(feeds: Feeds, with_payments: bool = True) -> Ledger:
+    """The typed ledger tables of raw feeds."""
+    return Ledger(feeds, with_payments)

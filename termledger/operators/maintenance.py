@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from termledger.functions.dates import as_date, quarter_end
 from termledger.operators.payments import stand_in_paid_date
+from termledger.sources.store import stage
 
 
 def assign_surrogate_keys(existing: DataFrame, added: DataFrame, key: str, order_by: str) -> DataFrame:
-    """Number rows of `added` after the largest `key` of `existing`, in `order_by` order.
+    """Number rows of `added` after the largest `key` of `existing`, in `order_by` order and without gaps.
 
-    Supplied ids are kept. The rows to number are the new values only, so the
-    one ordered window covers them and not the table; the offset is the single
-    row of the maximum, broadcast.
+    Supplied ids are kept. The new rows are dealt into ranges of `order_by`;
+    each range is numbered on its own and starts after the rows of the ranges
+    before it, so no task sees all new rows. Only the number of rows in each
+    range is brought together.
     """
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("__base"))
-    numbered = added.withColumn("__n", F.row_number().over(Window.orderBy(F.col(order_by))))
-    offset = F.broadcast(top.withColumn("__one", F.lit(1)))
-    joined = numbered.withColumn("__one", F.lit(1)).join(offset, "__one")
-    return joined.withColumn(key, F.col("__base") + F.col("__n")).drop("__base", "__n", "__one")
+    ranges = stage(added.repartitionByRange(order_by).withColumn("__range", F.spark_partition_id()), "surrogate-keys")
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("__range").agg(F.count("*").alias("__rows")).select("__range", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"))
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("__top")).withColumn("__one", F.lit(1))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(order_by))
+    # One row for each range, and one row: small whatever the tables' size.
+    joined = ranges.withColumns({"__place": place, "__one": F.lit(1)}).join(F.broadcast(starts), "__range").join(F.broadcast(top), "__one")
+    return joined.withColumn(key, F.col("__top") + F.col("__before") + F.col("__place")).drop("__range", "__before", "__place", "__top", "__one")
 
 
 def load_holidays(spark, dates, existing: DataFrame | None = None) -> DataFrame:

@@ -16,23 +16,20 @@ from pyspark.sql import functions as F
 
 from termledger.functions.dates import quarter_index
 from termledger.operators.load import ledger_orders_from_headers, valid_headers
+from termledger.operators.maintenance import update_where
 from termledger.operators.payments import paid_dates
 from termledger.operators.terms import refresh_from
 from termledger.operators.versions import current_versions
 from termledger.schema import LEDGER_COLUMNS
+from termledger.sources.store import stage
 
 
 def _apply_payments(ledger: DataFrame, later_receipts: DataFrame) -> DataFrame:
     """The ledger with `__changed` marking orders whose paid date moves."""
     latest = paid_dates(later_receipts).withColumnRenamed("date_paid", "__new_paid")
-    joined = ledger.join(latest, "order_id", "left")
     moved = F.col("__new_paid").isNotNull() & ~F.col("__new_paid").eqNullSafe(F.col("date_paid"))
-    return joined.withColumns(
-        {
-            "date_paid": F.coalesce(F.col("__new_paid"), F.col("date_paid")),
-            "__changed": moved,
-        }
-    ).drop("__new_paid")
+    joined = ledger.join(latest, "order_id", "left").withColumn("__changed", moved)
+    return update_where(joined, F.col("__changed"), {"date_paid": F.col("__new_paid")}).drop("__new_paid")
 
 
 def payment_corrections_apply(ledger: DataFrame, later_receipts: DataFrame) -> DataFrame:
@@ -48,6 +45,7 @@ def payment_corrections_apply(ledger: DataFrame, later_receipts: DataFrame) -> D
 def payment_correction_refresh(ledger: DataFrame, holidays: DataFrame, later_receipts: DataFrame) -> DataFrame:
     """Apply later receipts, then refresh every quarter the changed paid dates reach."""
     applied = _apply_payments(ledger, later_receipts)
+    applied = stage(applied, "paid-orders")
     starts = (
         applied.where("__changed")
         .groupBy("customer_id")
@@ -77,7 +75,8 @@ def late_order_refresh(
         current_headers.join(touched, "order_id", "left_semi").unionByName(later_headers), "order_id"
     )
     new_valid, _ = valid_headers(merged, valid_customer_ids)
-    new_rows = ledger_orders_from_headers(new_valid, paid_dates(payment_receipts))
+    # Both the first quarters to recompute and the new ledger read the merged rows.
+    new_rows = stage(ledger_orders_from_headers(new_valid, paid_dates(payment_receipts)), "merged-orders")
     old_rows = ledger.join(touched, "order_id", "left_semi")
     starts = (
         old_rows.select("customer_id", "order_date")
@@ -86,7 +85,7 @@ def late_order_refresh(
         .agg(F.min(quarter_index(F.col("order_date"))).alias("from_qi"))
     )
     base = ledger.join(touched, "order_id", "left_anti").unionByName(new_rows)
-    return refresh_from(base, holidays, starts)
+    return refresh_from(stage(base, "merged-ledger"), holidays, stage(starts, "refresh-starts"))
 
 
 def ledger_snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -142,7 +141,7 @@ def apply_order_updates(
     for c in header_cols:
         same_header = same_header & F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
     same_paid = F.col("o_date_paid").eqNullSafe(F.col("n_date_paid"))
-    diff = both.where(~same_header | ~same_paid).withColumn("__header_changed", ~same_header)
+    diff = stage(both.where(~same_header | ~same_paid).withColumn("__header_changed", ~same_header), "changed-orders")
 
     def pick(c: str):
         if c == "date_paid":
@@ -173,4 +172,4 @@ def apply_order_updates(
         .groupBy("customer_id")
         .agg(F.min("from_qi").alias("from_qi"))
     )
-    return refresh_from(base, holidays, starts)
+    return refresh_from(stage(base, "merged-ledger"), holidays, starts)

@@ -34,6 +34,7 @@ from termledger.functions.dates import (
     quarter_index_of,
     require_quarter_start,
 )
+from termledger.operators.maintenance import update_where
 from termledger.schema import LEDGER_ORDER, LONG_TERM, SHORT_TERM
 
 
@@ -154,11 +155,9 @@ def seed_terms(orders: DataFrame, holidays: DataFrame, quarter_start) -> DataFra
     qi = quarter_index_of(start)
     in_or_before = quarter_index(F.col("order_date")) <= qi
     inside = quarter_index(F.col("order_date")) == qi
-    termed = orders.withColumn(
-        "term_days", F.when(in_or_before, F.lit(SHORT_TERM)).otherwise(F.col("term_days"))
-    )
+    termed = update_where(orders, in_or_before, {"term_days": SHORT_TERM})
     with_due = assign_due_dates(termed, holidays, F.lit(SHORT_TERM), out="__due")
-    return _ledger_select(with_due.withColumn("due_date", F.when(inside, F.col("__due")).otherwise(F.col("due_date"))))
+    return _ledger_select(update_where(with_due, inside, {"due_date": F.col("__due")}))
 
 
 def backfill_range(

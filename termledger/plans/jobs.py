@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termledger.operators import approx, checks, maintenance, refresh, reports, terms
-from termledger.operators.load import Ledger, load_ledger, load_lines
+from termledger.operators.load import Ledger, load_ledger
 from termledger.operators.payments import current_payment_dates as _current_payment_dates
-from termledger.operators.versions import current_versions, split_at, upsert
+from termledger.operators.versions import current_versions, split_at
+from termledger.plans import runs
 from termledger.sources.feeds import Feeds, read_feeds
 from termledger.functions.calendar import calendar_span
-from termledger.functions.dates import lit_date, require_quarter_start
-from termledger.sources.store import stage
+from termledger.functions.dates import lit_date, previous_quarter_bounds, require_quarter_start
+from termledger.sources.ledger import StoredLedger
+from termledger.sources.store import stage, work_folder
 
 REPORT_BEGIN, REPORT_END = "2023-01-01", "2023-12-31"
 LAST_QUARTER_BEGIN, LAST_QUARTER_END = "2024-04-01", "2024-06-30"
@@ -36,31 +38,36 @@ def _without_payments(feeds: Feeds) -> Ledger:
     return load_ledger(feeds, with_payments=False)
 
 
-def _backfilled(feeds: Feeds) -> tuple[Ledger, DataFrame]:
-    """The loaded ledger and its backfilled orders, staged once for the branches that read them.
+def _stored(spark: SparkSession, path: str) -> StoredLedger:
+    """The backfilled ledger of these feeds. It is stored once; reports read the quarters they need from it."""
+    return runs.stored_ledger(spark, path, read_feeds(spark, path))
 
-    Staging writes each table once below the checkpoint root; without it each
-    branch of a report would recompute the load with its own column pruning.
-    """
-    ledger = load_ledger(feeds)
-    orders = stage(ledger.orders, "ledger-orders")
-    # Lines are checked against the staged orders, so the header load is not run again for them.
-    lines, _ = load_lines(feeds.order_lines, orders.select("order_id"), ledger.products.select("product_id"))
-    backfilled = stage(terms.backfill_terms(orders, ledger.holidays), "backfill")
-    return ledger.replace(orders=orders, lines=lines), backfilled
+
+def _stored_with_lines(spark: SparkSession, path: str) -> tuple[StoredLedger, DataFrame]:
+    """The stored ledger including lines, and the valid products."""
+    feeds = read_feeds(spark, path)
+    return runs.with_lines(runs.stored_ledger(spark, path, feeds), feeds), _ledger(feeds).products
 
 
-def backfill_before_cutoff(feeds: Feeds, cutoff) -> tuple[Ledger, DataFrame, DataFrame]:
-    """The ledger backfilled from receipts recorded up to `cutoff`, and the later receipts."""
+def _stored_before(spark: SparkSession, path: str, cutoff) -> tuple[Ledger, StoredLedger, DataFrame]:
+    """The ledger as stored from receipts recorded up to `cutoff`, and the later receipts."""
+    feeds = read_feeds(spark, path)
     early, late = split_at(feeds.payment_receipts, "recorded_at", cutoff)
-    ledger, old = _backfilled(feeds.replace(payment_receipts=early))
-    return ledger, old, late
+    early_feeds = feeds.replace(payment_receipts=early)
+    return _ledger(early_feeds), runs.stored_ledger(spark, path, early_feeds, f"receipts up to {cutoff}"), late
+
 
+def _copy(spark: SparkSession, ledger: StoredLedger) -> StoredLedger:
+    """A copy of the stored orders for a job that changes them."""
+    own = StoredLedger(spark, work_folder(spark, "ledger-copy"))
+    own.write_orders(ledger.orders())
+    return own
 
-def corrected_ledger(feeds: Feeds, cutoff=RECEIPT_CUTOFF) -> tuple[Ledger, DataFrame]:
-    """A ledger backfilled before `cutoff`, with later paid dates written over it, terms untouched."""
-    ledger, old, late = backfill_before_cutoff(feeds, cutoff)
-    return ledger, refresh.payment_corrections_apply(old, late)
+
+def _backfilled(feeds: Feeds) -> DataFrame:
+    """Backfilled orders of feeds that only one job reads."""
+    ledger = load_ledger(feeds)
+    return stage(terms.backfill_terms(stage(ledger.orders, "ledger-orders"), ledger.holidays), "backfill")
 
 
 def known_feeds(feeds: Feeds, as_of) -> Feeds:
@@ -76,8 +83,8 @@ def known_feeds(feeds: Feeds, as_of) -> Feeds:
 
 
 def ledger_load(spark: SparkSession, path: str) -> DataFrame:
-    """Valid current orders as typed ledger rows, paid dates from receipts, terms empty."""
-    return _ledger(read_feeds(spark, path)).orders
+    """Valid current orders as typed ledger rows, paid dates from receipts, terms empty; all ledger tables are written."""
+    return runs.store_ledger(read_feeds(spark, path), StoredLedger(spark, work_folder(spark, "ledger-load"))).orders()
 
 
 def ledger_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -86,15 +93,15 @@ def ledger_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_header_upsert(spark: SparkSession, path: str, cutoff=HEADER_CUTOFF) -> DataFrame:
-    feed = read_feeds(spark, path).order_headers
-    old, batch = split_at(feed, "modified_date", cutoff)
-    return upsert(current_versions(old, "order_id"), batch, "order_id")
+    """Merge the headers recorded after `cutoff` into the current table and write it."""
+    old, batch = split_at(read_feeds(spark, path).order_headers, "modified_date", cutoff)
+    return runs.merge_changes(old, batch, "order_id", work_folder(spark, "current-headers"))
 
 
 def order_line_upsert(spark: SparkSession, path: str, cutoff=HEADER_CUTOFF) -> DataFrame:
-    feed = read_feeds(spark, path).order_lines
-    old, batch = split_at(feed, "modified_date", cutoff)
-    return upsert(current_versions(old, "detail_id"), batch, "detail_id")
+    """Merge the lines recorded after `cutoff` into the current table and write it."""
+    old, batch = split_at(read_feeds(spark, path).order_lines, "modified_date", cutoff)
+    return runs.merge_changes(old, batch, "detail_id", work_folder(spark, "current-lines"))
 
 
 def current_payment_dates(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +109,9 @@ def current_payment_dates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def holiday_table_build(spark: SparkSession, path: str, extra=("2026-01-01", "2026-12-25")) -> DataFrame:
-    return maintenance.holiday_table_build(read_feeds(spark, path).holiday_calendar, list(extra))
+    """Write the clean holiday table, with dates added, and return it as written."""
+    built = maintenance.holiday_table_build(read_feeds(spark, path).holiday_calendar, list(extra))
+    return StoredLedger(spark, work_folder(spark, "holiday-table")).write_table("holidays", built)
 
 
 def payment_date_fill(spark: SparkSession, path: str, salt: int = 0) -> DataFrame:
@@ -126,7 +135,7 @@ def due_date_assignment(spark: SparkSession, path: str, term: int | None = 14) -
 
 def term_backfill(spark: SparkSession, path: str) -> DataFrame:
     """Every ledger order with its 14- or 21-day term and rolled due date."""
-    return _backfilled(read_feeds(spark, path))[1]
+    return _stored(spark, path).orders()
 
 
 def term_seed(spark: SparkSession, path: str, quarter_start=FIRST_QUARTER) -> DataFrame:
@@ -138,53 +147,70 @@ def term_backfill_range(
     spark: SparkSession, path: str, begin="2021-04-01", end="2024-06-30", as_of="2024-09-30"
 ) -> DataFrame:
     """Backfill the quarters starting in [begin, end) over a ledger seeded in the first quarter."""
-    terms_begin = require_quarter_start(begin, "begin")
-    ledger = _ledger(read_feeds(spark, path))
-    seeded = terms.seed_terms(ledger.orders, ledger.holidays, FIRST_QUARTER)
-    return terms.backfill_range(seeded, ledger.holidays, terms_begin, end, as_of)
+    first = require_quarter_start(begin, "begin")
+    feeds = read_feeds(spark, path)
+    holidays = _ledger(feeds).holidays
+    own = StoredLedger(spark, work_folder(spark, "ledger-backfill"))
+    runs.store_orders(feeds, own, with_terms=False)
+    runs.seed_quarter(own, holidays, FIRST_QUARTER)
+    runs.resume_backfill(own, holidays, first, end, as_of, quarters_per_step=100)
+    return own.orders()
+
+
+def _corrected(spark: SparkSession, path: str, cutoff) -> DataFrame:
+    """The ledger stored before `cutoff` with later paid dates written over it, terms untouched."""
+    _, ledger, late = _stored_before(spark, path, cutoff)
+    return refresh.payment_corrections_apply(ledger.orders(), late)
 
 
 def quarter_refresh(spark: SparkSession, path: str, quarter_start="2022-04-01", cutoff=RECEIPT_CUTOFF) -> DataFrame:
-    require_quarter_start(quarter_start)
-    ledger, corrected = corrected_ledger(read_feeds(spark, path), cutoff)
-    return terms.refresh_quarter(corrected, ledger.holidays, quarter_start)
+    """Recompute one quarter of the corrected ledger in place."""
+    quarter = require_quarter_start(quarter_start)
+    loaded, ledger, late = _stored_before(spark, path, cutoff)
+    own = StoredLedger(spark, work_folder(spark, "ledger-copy"))
+    own.write_orders(refresh.payment_corrections_apply(ledger.orders(), late))
+    runs.refresh_quarter(own, loaded.holidays, quarter)
+    return own.orders()
 
 
 def term_assignment(spark: SparkSession, path: str, cutoff=RECEIPT_CUTOFF) -> DataFrame:
-    return reports.term_assignment(corrected_ledger(read_feeds(spark, path), cutoff)[1])
+    return reports.term_assignment(_corrected(spark, path, cutoff))
 
 
 def term_drift_orders(spark: SparkSession, path: str, cutoff=RECEIPT_CUTOFF) -> DataFrame:
-    return reports.term_drift_orders(corrected_ledger(read_feeds(spark, path), cutoff)[1])
+    return reports.term_drift_orders(_corrected(spark, path, cutoff))
 
 
 def payment_corrections_apply(spark: SparkSession, path: str, cutoff=RECEIPT_CUTOFF) -> DataFrame:
-    return corrected_ledger(read_feeds(spark, path), cutoff)[1]
+    """Write later paid dates over the stored ones; only quarters with a correction are written."""
+    _, ledger, late = _stored_before(spark, path, cutoff)
+    own = _copy(spark, ledger)
+    runs.correct_payments(own, late)
+    return own.orders()
 
 
 def payment_correction_refresh(spark: SparkSession, path: str, cutoff=RECEIPT_CUTOFF) -> DataFrame:
-    ledger, old, late = backfill_before_cutoff(read_feeds(spark, path), cutoff)
-    return refresh.payment_correction_refresh(old, ledger.holidays, late)
+    """Apply later receipts to the stored ledger and refresh the quarters they reach."""
+    loaded, ledger, late = _stored_before(spark, path, cutoff)
+    own = _copy(spark, ledger)
+    runs.refresh_payments(own, loaded.holidays, late)
+    return own.orders()
 
 
 def late_order_refresh(spark: SparkSession, path: str, cutoff=HEADER_CUTOFF) -> DataFrame:
+    """Merge later header versions into the stored ledger and refresh the quarters they reach."""
     feeds = read_feeds(spark, path)
     early, late = split_at(feeds.order_headers, "modified_date", cutoff)
-    ledger, old = _backfilled(feeds.replace(order_headers=early))
-    return refresh.late_order_refresh(
-        old,
-        current_versions(early, "order_id"),
-        late,
-        ledger.customers.select("customer_id"),
-        feeds.payment_receipts,
-        ledger.holidays,
-    )
+    early_feeds = feeds.replace(order_headers=early)
+    loaded = _ledger(early_feeds)
+    own = _copy(spark, runs.stored_ledger(spark, path, early_feeds, f"headers up to {cutoff}"))
+    runs.refresh_orders(own, current_versions(early, "order_id"), late, loaded.customers.select("customer_id"), feeds.payment_receipts, loaded.holidays)
+    return own.orders()
 
 
 def ledger_snapshot_diff(spark: SparkSession, path: str, cutoff=RECEIPT_CUTOFF) -> DataFrame:
-    feeds = read_feeds(spark, path)
-    _, old, _ = backfill_before_cutoff(feeds, cutoff)
-    return refresh.ledger_snapshot_diff(old, _backfilled(feeds)[1])
+    _, old, _ = _stored_before(spark, path, cutoff)
+    return refresh.ledger_snapshot_diff(old.orders(), _stored(spark, path).orders())
 
 
 def qualifying_order_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -192,25 +218,23 @@ def qualifying_order_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def extended_term_customers(spark: SparkSession, path: str, begin=LAST_QUARTER_BEGIN, end=LAST_QUARTER_END) -> DataFrame:
-    ledger, orders = _backfilled(read_feeds(spark, path))
-    return reports.extended_term_customers(orders, ledger.customers, begin, end)
+    # Terms follow from the quarter before, so that one is read as well.
+    before = previous_quarter_bounds(lit_date(begin))[0]
+    return reports.extended_term_customers(_stored(spark, path).orders(before, end), _ledger(read_feeds(spark, path)).customers, begin, end)
 
 
 def stored_extended_term_customers(
     spark: SparkSession, path: str, begin=LAST_QUARTER_BEGIN, end=LAST_QUARTER_END
 ) -> DataFrame:
-    return reports.stored_extended_term_customers(term_backfill(spark, path), begin, end)
+    return reports.stored_extended_term_customers(_stored(spark, path).orders(begin, end), begin, end)
 
 
 def customers_by_term(spark: SparkSession, path: str, since=LAST_QUARTER_BEGIN, term: int = 21) -> DataFrame:
-    return reports.customers_by_term(term_backfill(spark, path), since, term)
+    return reports.customers_by_term(_stored(spark, path).orders(since), since, term)
 
 
 def customer_orders(spark: SparkSession, path: str, customer_id: int = 70000) -> DataFrame:
-    # A customer's terms depend on its own orders alone, so no other customer's are backfilled.
-    feeds = read_feeds(spark, path)
-    own = current_versions(feeds.order_headers, "order_id").where(F.col("customer_id") == customer_id)
-    return reports.customer_orders(_backfilled(feeds.replace(order_headers=own))[1], customer_id)
+    return reports.customer_orders(term_backfill(spark, path), customer_id)
 
 
 def quarterly_term_mix(spark: SparkSession, path: str) -> DataFrame:
@@ -222,13 +246,11 @@ def customer_term_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def due_date_roll_audit(spark: SparkSession, path: str) -> DataFrame:
-    ledger, orders = _backfilled(read_feeds(spark, path))
-    return reports.due_date_roll_audit(orders, ledger.holidays)
+    return reports.due_date_roll_audit(term_backfill(spark, path), _ledger(read_feeds(spark, path)).holidays)
 
 
 def due_date_check(spark: SparkSession, path: str) -> DataFrame:
-    ledger, orders = _backfilled(read_feeds(spark, path))
-    return reports.due_date_check(orders, ledger.holidays)
+    return reports.due_date_check(term_backfill(spark, path), _ledger(read_feeds(spark, path)).holidays)
 
 
 # Payments ----------------------------------------------------------------
@@ -236,7 +258,7 @@ def due_date_check(spark: SparkSession, path: str) -> DataFrame:
 
 def overdue_payments(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """Orders placed in [begin, end] and paid after their due date, with days overdue."""
-    return reports.overdue_payments(term_backfill(spark, path), begin, end)
+    return reports.overdue_payments(_stored(spark, path).orders(begin, end), begin, end)
 
 
 def unpaid_orders(spark: SparkSession, path: str, as_of="2024-09-30") -> DataFrame:
@@ -250,23 +272,22 @@ def receivables_aging(spark: SparkSession, path: str, as_of="2024-09-30") -> Dat
 
 def days_sales_outstanding(spark: SparkSession, path: str) -> DataFrame:
     """Per quarter: sales, value open at the quarter's end, and days sales outstanding."""
-    return reports.days_sales_outstanding(_ledger(read_feeds(spark, path)).orders)
+    return reports.days_sales_outstanding(term_backfill(spark, path))
 
 
 def days_sales_outstanding_by_territory(spark: SparkSession, path: str) -> DataFrame:
     """Days sales outstanding per quarter and sales territory."""
-    feeds = read_feeds(spark, path)
-    return reports.days_sales_outstanding_by_territory(_ledger(feeds).orders, feeds.territories)
+    return reports.days_sales_outstanding_by_territory(term_backfill(spark, path), read_feeds(spark, path).territories)
 
 
 def receivables_rollforward(spark: SparkSession, path: str) -> DataFrame:
     """Opening open value, new orders, payments and closing open value per quarter."""
-    return reports.receivables_rollforward(_ledger(read_feeds(spark, path)).orders)
+    return reports.receivables_rollforward(term_backfill(spark, path))
 
 
 def customer_statements(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """Opening balance, orders and payments of every customer over a date range, with the balance owed."""
-    return reports.customer_statements(term_backfill(spark, path), begin, end)
+    return reports.customer_statements(_stored(spark, path).orders(end=end), begin, end)
 
 
 def term_change_impact(spark: SparkSession, path: str) -> DataFrame:
@@ -300,39 +321,39 @@ def orders_without_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_receivable_index(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    return reports.order_receivable_index(term_backfill(spark, path), begin, end)
+    return reports.order_receivable_index(_stored(spark, path).orders(begin, end), begin, end)
 
 
 def customer_summary(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """Per-customer value, count and index, with the established report's inflated value and count."""
-    return reports.customer_summary(term_backfill(spark, path), begin, end, corrected=False)
+    return reports.customer_summary(_stored(spark, path).orders(begin, end), begin, end, corrected=False)
 
 
 def customer_summary_corrected(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """Per-customer true value, count and index."""
-    return reports.customer_summary(term_backfill(spark, path), begin, end, corrected=True)
+    return reports.customer_summary(_stored(spark, path).orders(begin, end), begin, end, corrected=True)
 
 
 def customer_product_quantities(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger, orders = _backfilled(read_feeds(spark, path))
-    return reports.customer_product_quantities(orders, ledger.lines, ledger.products, begin, end)
+    ledger, products = _stored_with_lines(spark, path)
+    return reports.customer_product_quantities(ledger.orders(begin, end), ledger.lines(begin, end), products, begin, end)
 
 
 def customer_statistics(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """The customer report with the established inflated value and count."""
-    ledger, orders = _backfilled(read_feeds(spark, path))
-    return reports.customer_statistics(orders, ledger.lines, ledger.products, begin, end, corrected=False)
+    ledger, products = _stored_with_lines(spark, path)
+    return reports.customer_statistics(ledger.orders(begin, end), ledger.lines(begin, end), products, begin, end, corrected=False)
 
 
 def customer_statistics_corrected(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """The customer report with true value and count."""
-    ledger, orders = _backfilled(read_feeds(spark, path))
-    return reports.customer_statistics(orders, ledger.lines, ledger.products, begin, end, corrected=True)
+    ledger, products = _stored_with_lines(spark, path)
+    return reports.customer_statistics(ledger.orders(begin, end), ledger.lines(begin, end), products, begin, end, corrected=True)
 
 
 def top_products_per_customer(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger, orders = _backfilled(read_feeds(spark, path))
-    return reports.top_products_per_customer(orders, ledger.lines, ledger.products, begin, end)
+    ledger, products = _stored_with_lines(spark, path)
+    return reports.top_products_per_customer(ledger.orders(begin, end), ledger.lines(begin, end), products, begin, end)
 
 
 def customer_quarter_receivables(spark: SparkSession, path: str) -> DataFrame:
@@ -340,8 +361,7 @@ def customer_quarter_receivables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def territory_receivables(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger, orders = _backfilled(read_feeds(spark, path))
-    return reports.territory_receivables(orders, ledger.territories, begin, end)
+    return reports.territory_receivables(_stored(spark, path).orders(begin, end), _ledger(read_feeds(spark, path)).territories, begin, end)
 
 
 def order_counts_by_customer(spark: SparkSession, path: str, before="2022-01-01") -> DataFrame:
@@ -352,23 +372,23 @@ def order_counts_by_customer(spark: SparkSession, path: str, before="2022-01-01"
 
 
 def product_totals(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _without_payments(read_feeds(spark, path))
-    return reports.product_totals(ledger.orders, ledger.lines, begin, end)
+    ledger, _ = _stored_with_lines(spark, path)
+    return reports.product_totals(ledger.orders(begin, end), ledger.lines(begin, end), begin, end)
 
 
 def product_averages(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _without_payments(read_feeds(spark, path))
-    return reports.product_averages(ledger.orders, ledger.lines, ledger.products, begin, end)
+    ledger, products = _stored_with_lines(spark, path)
+    return reports.product_averages(ledger.orders(begin, end), ledger.lines(begin, end), products, begin, end)
 
 
 def product_customer_quantities(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _without_payments(read_feeds(spark, path))
-    return reports.product_customer_quantities(ledger.orders, ledger.lines, begin, end)
+    ledger, _ = _stored_with_lines(spark, path)
+    return reports.product_customer_quantities(ledger.orders(begin, end), ledger.lines(begin, end), begin, end)
 
 
 def product_statistics(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _without_payments(read_feeds(spark, path))
-    return reports.product_statistics(ledger.orders, ledger.lines, ledger.products, begin, end)
+    ledger, products = _stored_with_lines(spark, path)
+    return reports.product_statistics(ledger.orders(begin, end), ledger.lines(begin, end), products, begin, end)
 
 
 # Integrity ---------------------------------------------------------------
@@ -391,7 +411,8 @@ def column_violations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ledger_integrity_report(spark: SparkSession, path: str) -> DataFrame:
-    return checks.ledger_integrity_report(read_feeds(spark, path))
+    """Every violation of a key or column rule, as written to the ledger's report."""
+    return runs.write_integrity_report(read_feeds(spark, path), StoredLedger(spark, work_folder(spark, "integrity")))
 
 
 # Approximate -------------------------------------------------------------
@@ -406,8 +427,8 @@ def approx_overdue_days_quantiles(spark: SparkSession, path: str, begin="2021-01
 
 
 def approx_product_heavy_hitters(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    ledger = _without_payments(read_feeds(spark, path))
-    return approx.approx_product_heavy_hitters(ledger.orders, ledger.lines, begin, end)
+    ledger, _ = _stored_with_lines(spark, path)
+    return approx.approx_product_heavy_hitters(ledger.orders(begin, end), ledger.lines(begin, end), begin, end)
 
 
 # Models ------------------------------------------------------------------
@@ -417,14 +438,19 @@ def late_payment_classifier(spark: SparkSession, path: str, as_of=LAST_QUARTER_E
     """Open orders not yet due on a date, scored by their chance of being paid late or not at all."""
     from termledger.operators import models
 
-    return models.late_payment_scores(_backfilled(known_feeds(read_feeds(spark, path), as_of))[1], as_of)
+    return models.late_payment_scores(_backfilled(known_feeds(read_feeds(spark, path), as_of)), as_of)
 
 
 def payment_delay_forecast(spark: SparkSession, path: str, since=LAST_QUARTER_BEGIN) -> DataFrame:
-    """Forecast days to payment of the orders placed since a date, from earlier payments."""
+    """Forecast days to payment of the orders placed since a date, from payments known by then.
+
+    Their terms too follow from those payments alone: what a customer paid
+    later is hidden from the ledger that gives them.
+    """
     from termledger.operators import models
 
-    return models.payment_delay_forecast(term_backfill(spark, path), since)
+    feeds = read_feeds(spark, path)
+    return models.payment_delay_forecast(_backfilled(feeds.replace(payment_receipts=known_feeds(feeds, since).payment_receipts)), since)
 
 
 def customer_payment_segments(spark: SparkSession, path: str, as_of="2024-09-30", k: int = 4) -> DataFrame:

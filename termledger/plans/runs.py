@@ -1,97 +1,159 @@
-"""Jobs that write: load the ledger into a store, backfill it quarter by quarter, refresh it.
+"""Jobs that write: store the ledger, backfill it, correct it, refresh it.
 
-Every run writes a new version of a `LedgerStore` and never touches the
-version it reads. The backfill advances a few quarters per step and records
-its progress in each committed version, so a stopped run resumes after the
-last quarter it committed and gives the same result as an uninterrupted one.
-Refreshes write only the quarters whose rows change.
+Each run works on one `StoredLedger`. A result is staged before it replaces
+stored quarters, so no run overwrites what it is reading, and only quarters
+whose rows change are written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from termledger.functions.dates import as_date, quarter_index_of, quarter_start_of_index
+from termledger.functions.dates import as_date, lit_date, previous_quarter_bounds, quarter_index_of, quarter_start_of_index
 from termledger.operators import refresh, terms
-from termledger.operators.checks import assert_clean
-from termledger.operators.load import load_ledger
+from termledger.operators.checks import ledger_integrity_report
+from termledger.operators.load import checked_lines, load_ledger, quarantine_entries
+from termledger.operators.maintenance import apply_defaults
 from termledger.operators.versions import current_versions, upsert
 from termledger.sources.feeds import Feeds
-from termledger.sources.store import LedgerStore, stage
-
-
-def run_ledger_load(feeds: Feeds, store: LedgerStore, report: DataFrame | None = None, fail_on_violations: bool = False) -> int:
-    """Write the typed ledger tables as a new version; optionally refuse when `report` has rows."""
-    if report is not None and fail_on_violations:
-        assert_clean(report)
-    ledger = load_ledger(feeds)
-    tables = {
-        "lines": ledger.lines,
-        "customers": ledger.customers,
-        "territories": ledger.territories,
-        "products": ledger.products,
-        "holidays": ledger.holidays,
-        "quarantine": ledger.quarantine,
-        "current_headers": current_versions(feeds.order_headers, "order_id"),
-    }
-    if report is not None:
-        tables["violations"] = report
-    return store.commit(orders=ledger.orders, tables=tables)
-
-
-def _first_quarter(orders: DataFrame) -> dt.date | None:
-    first = orders.agg(F.min("order_date")).first()[0]
-    return None if first is None else quarter_start_of_index(quarter_index_of(first))
-
-
-def run_backfill(
-    store: LedgerStore,
-    end=None,
-    as_of=None,
-    quarters_per_step: int = 4,
-    max_steps: int | None = None,
-) -> int | None:
-    """Backfill the stored ledger in steps of `quarters_per_step` quarters; return the last version.
-
-    The first quarter with orders is seeded with the 14-day term. Each step
-    processes the next quarters whose first day lies before `end` (default:
-    after the last order), reading the previous committed version, and commits
-    only those quarters. `max_steps` stops early, as an interrupted run would.
+from termledger.sources.fs import delete_tree, exists, file_states
+from termledger.sources.ledger import StoredLedger
+from termledger.session import checkpoint_root, fresh_work_dir
+from termledger.schema import FEEDS
+from termledger.sources.store import stage, unstage
+
+# Storing ------------------------------------------------------------------
+
+
+def write_integrity_report(feeds: Feeds, ledger: StoredLedger, refuse: bool = False) -> DataFrame:
+    """Write every violation of a key or column rule, with the time of the report; fail if there are any and `refuse` is set.
+
+    The rows are counted while they are written, not by another scan.
+    """
+    seen = Observation()
+    report = ledger_integrity_report(feeds).observe(seen, F.count("*").alias("violations"))
+    written = ledger.write_table("violations", apply_defaults(report, {"reported_at": F.localtimestamp()}))
+    if refuse and seen.get["violations"]:
+        raise ValueError(f"{seen.get['violations']} integrity violations, for example {written.first().asDict()}")
+    return written.select(report.columns)
+
+
+def store_orders(feeds: Feeds, ledger: StoredLedger, with_terms: bool = True) -> None:
+    """Write the valid current orders by quarter, with their terms and due dates if asked."""
+    loaded = load_ledger(feeds)
+    if not with_terms:
+        ledger.write_orders(loaded.orders)
+        return
+    orders = stage(loaded.orders, "ledger-orders")
+    ledger.write_orders(terms.backfill_terms(orders, loaded.holidays))
+    unstage(orders)
+
+
+def store_lines(feeds: Feeds, ledger: StoredLedger) -> None:
+    """Write all current lines in one scan: valid ones by their order's quarter, rejected ones with the rules they break."""
+    lines = checked_lines(feeds.order_lines, ledger.order_keys(), load_ledger(feeds).products.select("product_id"))
+    ledger.write_by_quarter("lines", lines, "order_id", "detail_id")
+
+
+def store_ledger(feeds: Feeds, ledger: StoredLedger, with_terms: bool = False, refuse_violations: bool = False) -> StoredLedger:
+    """Write all typed ledger tables, and the rows rejected on the way. Running it again gives the same tables.
+
+    With `refuse_violations`, the integrity report is written first and nothing
+    else if it has rows.
+    """
+    if refuse_violations:
+        write_integrity_report(feeds, ledger, refuse=True)
+    loaded = load_ledger(feeds)
+    for name in ("territories", "customers", "products", "holidays"):
+        ledger.write_table(name, getattr(loaded, name))
+    store_orders(feeds, ledger, with_terms)
+    store_lines(feeds, ledger)
+    # Rejected lines were written with the lines, so only the other feeds are checked here.
+    ledger.write_table("quarantine", loaded.quarantine_without_lines.unionByName(quarantine_entries(ledger.rejected_lines(), "order_lines", "broken")))
+    return ledger
+
+
+# Ledgers stored by this process: what they were made from, and where they are.
+_STORED: dict[tuple, StoredLedger] = {}
+
+
+def stored_ledger(spark: SparkSession, path: str, feeds: Feeds, variant: str = "") -> StoredLedger:
+    """The backfilled ledger of the feeds below `path`, stored on first use and read by every later job of this process.
+
+    Its terms are worked out once. When a feed file changes, the ledger is
+    stored anew. `variant` tells apart ledgers made from parts of the same feeds.
     """
-    spark = store.spark
-    holidays = store.read_table("holidays")
-    version = store.latest()
-    steps = 0
-    progress = store.progress()
-    if progress is None:
-        orders = store.read_orders()
-        first = _first_quarter(orders)
-        if first is None:
-            return version
-        seeded = terms.seed_terms(orders, holidays, first)
-        version = store.commit(orders=seeded, quarters=None, progress=first)
-        progress = first
-    orders = store.read_orders()
-    last_order = orders.agg(F.max("order_date")).first()[0]
-    stop = as_date(end) if end is not None else (last_order + dt.timedelta(days=1) if last_order else None)
-    if stop is None or (as_of is not None and stop > as_date(as_of)):
-        return version
-    while max_steps is None or steps < max_steps:
-        begin_qi = quarter_index_of(as_date(progress)) + 1
-        begin = quarter_start_of_index(begin_qi)
-        if begin >= stop:
-            break
-        step_end = min(quarter_start_of_index(begin_qi + quarters_per_step), stop)
-        done_qi = quarter_index_of(step_end) - (1 if step_end == quarter_start_of_index(quarter_index_of(step_end)) else 0)
-        ledger = terms.backfill_range(store.read_orders(), holidays, begin, step_end, as_of)
-        quarters = [quarter_start_of_index(q) for q in range(begin_qi, done_qi + 1)]
-        version = store.commit(orders=ledger, quarters=quarters, progress=quarter_start_of_index(done_qi))
-        progress = quarter_start_of_index(done_qi)
+    states = tuple(file_states(spark, f"{path.rstrip('/')}/{name}.parquet") for name in FEEDS)
+    key = (checkpoint_root(spark), path.rstrip("/"), states, variant)
+    ledger = _STORED.get(key)
+    if ledger is None or not exists(spark, f"{ledger.root}/orders/_SUCCESS"):
+        ledger = StoredLedger(spark, fresh_work_dir(spark, "ledger"))
+        store_orders(feeds, ledger)
+        _STORED[key] = ledger
+    return StoredLedger(spark, ledger.root)
+
+
+def with_lines(ledger: StoredLedger, feeds: Feeds) -> StoredLedger:
+    """The ledger with its lines, which are stored on first use."""
+    if not ledger.has("lines"):
+        store_lines(feeds, ledger)
+    return ledger
+
+
+def remove_stored(spark: SparkSession) -> None:
+    """Delete the ledgers that `stored_ledger` stored in this process."""
+    while _STORED:
+        delete_tree(spark, _STORED.popitem()[1].root)
+
+
+# Backfilling --------------------------------------------------------------
+
+
+def seed_quarter(ledger: StoredLedger, holidays: DataFrame, quarter) -> None:
+    """Give the stored orders of one quarter the short term and their due dates, for the next quarter to start from."""
+    _replace_changed(ledger, terms.seed_terms(ledger.orders(), holidays, quarter))
+
+
+def resume_backfill(
+    ledger: StoredLedger, holidays: DataFrame, begin=None, end=None, as_of=None, quarters_per_step: int = 4, max_steps: int | None = None
+) -> int:
+    """Give the stored orders their terms, a few quarters at a time, and return the number of steps taken.
+
+    A quarter is done when its orders have due dates. The run starts with the
+    first quarter from `begin` on that is not, so one that was stopped goes on
+    where it was, and one that was finished does nothing. Without `begin`, the
+    first quarter of all is seeded with the short term. `end` bounds the
+    quarters' first days (default: all), and nothing happens when it lies after
+    `as_of`. Each step reads only its own quarters and the one before.
+    `max_steps` stops early.
+    """
+    quarter = F.trunc("order_date", "quarter")
+    is_open = F.col("due_date").isNull() & (F.lit(begin is None) | (F.col("order_date") >= lit_date(begin or dt.date.max)))
+    first, last, open_from = ledger.orders().agg(F.min(quarter), F.max("order_date"), F.min(F.when(is_open, quarter))).first()
+    if open_from is None:
+        return 0
+    stop = as_date(end) if end is not None else last + dt.timedelta(days=1)
+    if as_of is not None and stop > as_date(as_of):
+        return 0
+    if begin is None and open_from == first:
+        seed_quarter(ledger, holidays, first)
+        open_from = quarter_start_of_index(quarter_index_of(first) + 1)
+    at, steps = quarter_index_of(open_from), 0
+    while quarter_start_of_index(at) < stop and (max_steps is None or steps < max_steps):
+        quarters = [q for q in map(quarter_start_of_index, range(at, at + quarters_per_step)) if q < stop]
+        known = ledger.orders(quarter_start_of_index(at - 1), quarters[-1])
+        done = stage(terms.backfill_range(known, holidays, quarters[0], quarters[-1] + dt.timedelta(days=1)), "backfill")
+        ledger.replace_quarters(done, quarters)
+        unstage(done)
+        at += quarters_per_step
         steps += 1
-    return version
+    return steps
+
+
+# Corrections and refreshes ------------------------------------------------
 
 
 def changed_quarters(old: DataFrame, new: DataFrame) -> list[dt.date]:
@@ -112,31 +174,41 @@ def changed_quarters(old: DataFrame, new: DataFrame) -> list[dt.date]:
     return sorted(r.q for r in quarters.where(F.col("q").isNotNull()).distinct().collect())
 
 
-def run_payment_refresh(store: LedgerStore, later_receipts: DataFrame) -> int:
-    """Apply receipts recorded after the stored ledger was built and refresh the quarters they reach."""
-    old = store.read_orders()
-    new = refresh.payment_correction_refresh(old, store.read_table("holidays"), later_receipts)
-    new = stage(new, "payment-refresh")
-    return store.commit(orders=new, quarters=changed_quarters(old, new), progress=store.progress())
+def _replace_changed(ledger: StoredLedger, new: DataFrame, old: DataFrame | None = None, newest_first: bool = False) -> list[dt.date]:
+    """Stage `new` and write the quarters in which it differs from the stored orders, or from `old`, a part of them; return them."""
+    staged = stage(new, "refresh")
+    quarters = changed_quarters(ledger.orders() if old is None else old, staged)
+    if quarters:
+        ledger.replace_quarters(staged, quarters, newest_first)
+    unstage(staged)
+    return quarters
+
+
+def correct_payments(ledger: StoredLedger, later_receipts: DataFrame) -> list[dt.date]:
+    """Write later paid dates over the stored ones, terms untouched; return the quarters that were written."""
+    return _replace_changed(ledger, refresh.payment_corrections_apply(ledger.orders(), later_receipts))
+
+
+def refresh_payments(ledger: StoredLedger, holidays: DataFrame, later_receipts: DataFrame) -> list[dt.date]:
+    """Apply receipts recorded after the ledger was stored and refresh the quarters they reach."""
+    # A paid date is what tells that a customer has to be refreshed, so it may only change after all that follows from it.
+    return _replace_changed(ledger, refresh.payment_correction_refresh(ledger.orders(), holidays, later_receipts), newest_first=True)
 
 
-def run_late_order_refresh(store: LedgerStore, later_headers: DataFrame, receipts: DataFrame) -> int:
-    """Merge later header versions into the stored ledger and refresh the quarters they reach."""
-    old = store.read_orders()
-    current = store.read_table("current_headers")
-    new = refresh.late_order_refresh(
-        old, current, later_headers, store.read_table("customers").select("customer_id"), receipts,
-        store.read_table("holidays"),
-    )
-    new = stage(new, "late-order-refresh")
-    merged = upsert(current, later_headers, "order_id")
-    return store.commit(
-        orders=new, quarters=changed_quarters(old, new), tables={"current_headers": merged}, progress=store.progress()
-    )
+def refresh_orders(
+    ledger: StoredLedger, current_headers: DataFrame, later_headers: DataFrame, customers: DataFrame, receipts: DataFrame, holidays: DataFrame
+) -> list[dt.date]:
+    """Merge header versions recorded after the ledger was stored and refresh the quarters they reach."""
+    return _replace_changed(ledger, refresh.late_order_refresh(ledger.orders(), current_headers, later_headers, customers, receipts, holidays))
 
 
-def write_current_table(df: DataFrame, path: str) -> None:
-    """Write a merged current table to a new folder (never over the table being read)."""
-    df.write.mode("errorifexists").parquet(path)
+def refresh_quarter(ledger: StoredLedger, holidays: DataFrame, quarter) -> list[dt.date]:
+    """Recompute one stored quarter from the one before it; return the quarters that were written."""
+    before = previous_quarter_bounds(lit_date(quarter))[0]
+    return _replace_changed(ledger, terms.refresh_quarter(ledger.orders(before, quarter), holidays, quarter), ledger.orders(before, quarter))
 
 
+def merge_changes(current: DataFrame, batch: DataFrame, key: str, path: str) -> DataFrame:
+    """Merge a batch into a current table and write the result to the new folder `path`; merging it again changes nothing."""
+    upsert(current_versions(current, key), batch, key).write.mode("errorifexists").parquet(path)
+    return current.sparkSession.read.parquet(path)

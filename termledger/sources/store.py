@@ -1,35 +1,11 @@
-"""Ledger tables on storage: staged intermediates and ledger snapshots.
-
-A snapshot is a folder of Parquet tables written once and never changed; a
-new version of the ledger is a new folder, so no job overwrites a table it is
-reading. Order headers are partitioned by the first day of their order
-quarter, so range reports and quarter refreshes read only the quarters they
-need.
-"""
+"""Staged tables: intermediates written once for the steps that read them."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termledger.schema import LEDGER_ORDER
 from termledger.session import fresh_work_dir
-
-QUARTER_COLUMN = "order_quarter"
-
-
-def _clustered(orders: DataFrame) -> DataFrame:
-    """Range-partition orders by (quarter, customer, order) before a partitioned write.
-
-    Each task then holds a contiguous slice of one or two quarters, so it writes
-    one or two files of even size; hashing by quarter alone would send a whole
-    quarter to one task, and hashing by customer would pile a hot customer's
-    rows into one.
-    """
-    return orders.repartitionByRange(QUARTER_COLUMN, "customer_id", "order_id")
-
+from termledger.sources.fs import delete_tree
 
 # Tables written by `stage` in this process and their folders, so that they can be removed once read.
 _STAGED: list[tuple[DataFrame, str]] = []
@@ -56,148 +32,25 @@ def unstage(staged: DataFrame) -> None:
     Jobs that replace a large staged table in every round call this, so that
     only the newest one takes up disk space.
     """
-    from termledger.sources.fs import delete_tree
-
     for entry in [e for e in _STAGED if e[0] is staged]:
         _STAGED.remove(entry)
         delete_tree(staged.sparkSession, entry[1])
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder below the checkpoint root that `remove_staged` deletes with the staged tables."""
+    path = fresh_work_dir(spark, purpose)
+    _STAGED.append((None, path))
+    return path
+
+
 def remove_staged(spark: SparkSession) -> int:
-    """Delete the folders `stage` wrote in this process; call once their readers are done.
+    """Delete the folders that `stage` and `work_folder` made in this process; call once their readers are done.
 
     DataFrames read from them become unreadable afterwards. Returns the number removed.
     """
-    from termledger.sources.fs import delete_tree
-
     removed = 0
     while _STAGED:
         delete_tree(spark, _STAGED.pop()[1])
         removed += 1
     return removed
-
-
-class LedgerStore:
-    """Versioned ledger tables below `root`, each version written once.
-
-    Version N lives in `root/v=N`. Its order headers are partitioned by order
-    quarter, and a version writes only the quarters whose rows it changes; its
-    manifest (`root/v=N/_manifest`, one row per quarter naming the version that
-    holds it, plus the backfill progress) is written last and marks the
-    version committed. Readers take the newest committed version, so a writer
-    never overwrites what a reader is reading, and a stopped writer leaves an
-    uncommitted folder that nobody reads. Other tables (lines, dimensions,
-    holidays, quarantine) are written whole when a version supplies them and
-    are otherwise inherited from the version that last wrote them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    # Reading ---------------------------------------------------------------
-
-    def versions(self) -> list[int]:
-        from termledger.sources.fs import child_dirs, exists
-
-        out = []
-        for name in child_dirs(self.spark, self.root):
-            if name.startswith("v=") and exists(self.spark, f"{self.root}/{name}/_manifest/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest(self) -> int | None:
-        """The newest committed version, checking folders from the highest number down."""
-        from termledger.sources.fs import child_dirs, exists
-
-        numbers = sorted((int(n[2:]) for n in child_dirs(self.spark, self.root) if n.startswith("v=")), reverse=True)
-        for v in numbers:
-            if exists(self.spark, f"{self.root}/v={v}/_manifest/_SUCCESS"):
-                return v
-        return None
-
-    def manifest(self, version: int | None = None) -> list:
-        version = self.latest() if version is None else version
-        if version is None:
-            return []
-        # One row per quarter and table: small and bounded by the calendar.
-        return self.spark.read.parquet(f"{self.root}/v={version}/_manifest").collect()
-
-    def progress(self, version: int | None = None):
-        """The last quarter start processed by the backfill that wrote the version, if any."""
-        rows = [r for r in self.manifest(version) if r.table == "_progress"]
-        return rows[0].quarter if rows else None
-
-    def read_orders(self, version: int | None = None) -> DataFrame:
-        rows = [r for r in self.manifest(version) if r.table == "orders"]
-        if not rows:
-            return self.spark.createDataFrame([], LEDGER_ORDER)
-        paths = [f"{self.root}/{r.folder}/{QUARTER_COLUMN}={r.quarter.isoformat()}" for r in rows]
-        return self.spark.read.schema(LEDGER_ORDER).parquet(*paths)
-
-    def read_table(self, name: str, version: int | None = None) -> DataFrame:
-        rows = [r for r in self.manifest(version) if r.table == name]
-        if not rows:
-            raise FileNotFoundError(f"table {name} is not in the ledger store {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{rows[0].folder}")
-
-    # Writing ---------------------------------------------------------------
-
-    def commit(
-        self,
-        orders: DataFrame | None = None,
-        quarters: list | None = None,
-        tables: dict[str, DataFrame] | None = None,
-        progress=None,
-    ) -> int:
-        """Write a new version and return its number.
-
-        `orders` replaces the quarters listed in `quarters` (all quarters it
-        holds when None); other quarters are inherited. `tables` replaces
-        whole tables. `progress` records the last processed quarter start.
-        Every attempt writes to folders of its own, which the manifest names, so
-        nothing that a stopped attempt left behind is ever read.
-        """
-        import datetime as _dt
-
-        base = self.latest()
-        version = (base or 0) + 1
-        folder = f"{self.root}/v={version}"
-        attempt = uuid.uuid4().hex[:12]
-        inherited = {(r.table, r.quarter): (r.version, r.folder) for r in self.manifest(base)} if base else {}
-        inherited.pop(("_progress", None), None)
-        inherited = {k: v for k, v in inherited.items() if k[0] != "_progress"}
-        if orders is not None:
-            keyed = orders.withColumn(QUARTER_COLUMN, F.trunc("order_date", "quarter"))
-            if quarters is not None:
-                wanted = sorted(set(quarters))
-                keyed = keyed.where(F.col(QUARTER_COLUMN).isin(wanted))
-            out = keyed.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields], QUARTER_COLUMN)
-            orders_folder = f"v={version}/orders-{attempt}"
-            _clustered(out).write.mode("errorifexists").partitionBy(QUARTER_COLUMN).parquet(f"{self.root}/{orders_folder}")
-            written = quarters
-            if written is None:
-                written = [
-                    r[0] for r in self.spark.read.parquet(f"{self.root}/{orders_folder}").select(QUARTER_COLUMN).distinct().collect()
-                ]
-                inherited = {k: v for k, v in inherited.items() if k[0] != "orders"}
-            from termledger.sources.fs import exists
-
-            for q in written:
-                q = q if isinstance(q, _dt.date) else _dt.date.fromisoformat(str(q))
-                if exists(self.spark, f"{self.root}/{orders_folder}/{QUARTER_COLUMN}={q.isoformat()}"):
-                    inherited[("orders", q)] = version, orders_folder
-                else:
-                    inherited.pop(("orders", q), None)
-        for name, df in (tables or {}).items():
-            table_folder = f"v={version}/{name}-{attempt}"
-            df.write.mode("errorifexists").parquet(f"{self.root}/{table_folder}")
-            inherited[(name, None)] = version, table_folder
-        rows = [(t, q, *written_in) for (t, q), written_in in sorted(inherited.items(), key=lambda kv: (kv[0][0], str(kv[0][1])))]
-        if progress is not None:
-            from termledger.functions.dates import as_date
-
-            rows.append(("_progress", as_date(progress), version, None))
-        manifest = self.spark.createDataFrame(rows, "table string, quarter date, version int, folder string")
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_manifest")
-        return version

@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from termledger.schema import FEEDS
 
 
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state in RocksDB.
+
+    State that holds a row for every order ever seen then lies on the executors'
+    disks, backed up to the stream's checkpoint, and not in their memory.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    return session
+
+
 def feed_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of feed `name` from `location`.
 

@@ -20,6 +20,19 @@ def test_surrogate_keys_follow_the_largest_existing_id(spark):
     assert got == [(8, "c"), (9, "z")]
 
 
+def test_surrogate_keys_are_dense_over_many_tasks(spark):
+    """No window sees all new rows, and ids still have no gaps."""
+    existing = spark.createDataFrame([(100,)], "id long")
+    added = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("value")).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed = assign_surrogate_keys(existing, added, "id", "value")
+        assert keyed.groupBy(F.spark_partition_id()).count().count() > 1
+        assert sorted((r.value, r.id) for r in keyed.collect()) == [(v, 101 + v) for v in range(5000)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_apply_defaults_fills_only_absent_columns(spark):
     stamp = dt.datetime(2024, 1, 1)
     df = spark.createDataFrame([(1, None)], "product_id long, name string")

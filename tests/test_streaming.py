@@ -74,13 +74,12 @@ def test_ledger_stream_equals_backfill(spark, data_root, work):
     root = streams.run_ledger_stream(
         spark, sample, heads, pays, os.path.join(work, "state"), max_files=1, overdue_range=("2021-01-01", "2024-06-30")
     )
-    from termledger.sources.store import LedgerStore
     from termledger.streaming.ledger_stream import read_ledger, read_overdue
 
     backfill = jobs.term_backfill(spark, sample)
     same(read_ledger(spark, root), backfill)
-    same(read_overdue(spark, root, "2021-01-01", "2024-06-30"), reports.overdue_payments(backfill, "2021-01-01", "2024-06-30"))
-    # A late correction for an order of the last quarter rewrites that quarter only.
+    same(read_overdue(spark, root), reports.overdue_payments(backfill, "2021-01-01", "2024-06-30"))
+    # A late correction rewrites the bucket of its customer only.
     import datetime as dt
 
     import pyarrow as pa
@@ -96,11 +95,11 @@ def test_ledger_stream_equals_backfill(spark, data_root, work):
         }
     )
     pq.write_table(late, os.path.join(pays, "part-999.parquet"))
-    store = LedgerStore(spark, os.path.join(root, "ledger"))
-    before = store.latest()
+    ledger = os.path.join(root, "ledger")
+    files = lambda: {b: set(os.listdir(os.path.join(ledger, b))) for b in os.listdir(ledger) if "=" in b}
+    before = files()
     streams.run_ledger_stream(spark, sample, heads, pays, os.path.join(work, "state"), max_files=1)
-    rows = [r for r in store.manifest() if r.table == "orders"]
-    rewritten = {r.quarter.isoformat() for r in rows if r.version > before}
-    assert rewritten == {"2024-04-01"}
+    after = files()
+    assert len([b for b in after if after[b] != before.get(b)]) == 1 < len(after)
     got = {r.order_id: r.date_paid for r in read_ledger(spark, root).where(f"order_id = {target.order_id}").collect()}
     assert got == {target.order_id: target.date_paid + dt.timedelta(days=30)}
