@@ -13,18 +13,22 @@ def usable_receipts(payment_receipts: DataFrame) -> DataFrame:
     return payment_receipts.where(F.col("order_id").isNotNull() & F.col("paid_date").isNotNull())
 
 
-def paid_dates(payment_receipts: DataFrame) -> DataFrame:
-    """order_id, date_paid: the paid date of each order's latest receipt.
+def latest_receipts(payment_receipts: DataFrame) -> DataFrame:
+    """Each order's latest usable receipt.
 
     Latest means latest recorded_at, then highest receipt_id; a later receipt
     is a correction that supersedes the earlier ones.
     """
-    latest = latest_per_key(
+    return latest_per_key(
         usable_receipts(payment_receipts),
         "order_id",
         [F.col("recorded_at").desc_nulls_last(), F.col("receipt_id").desc_nulls_last()],
     )
-    return latest.select("order_id", F.col("paid_date").alias("date_paid"))
+
+
+def paid_dates(payment_receipts: DataFrame) -> DataFrame:
+    """order_id, date_paid: the paid date of each order's latest receipt."""
+    return latest_receipts(payment_receipts).select("order_id", F.col("paid_date").alias("date_paid"))
 
 
 def current_payment_dates(payment_receipts: DataFrame) -> DataFrame:

@@ -8,17 +8,20 @@ reporting ranges of the ledger (orders from 2021 to mid-2024).
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termledger.operators import approx, checks, maintenance, refresh, reports, terms
+from termledger.operators import approx, checks, closing, collections, maintenance, reconcile, refresh, reports, terms
 from termledger.operators.load import Ledger, load_ledger
 from termledger.operators.payments import current_payment_dates as _current_payment_dates
 from termledger.operators.versions import current_versions, split_at
 from termledger.plans import runs
 from termledger.sources.feeds import Feeds, read_feeds
 from termledger.functions.calendar import calendar_span
-from termledger.functions.dates import lit_date, previous_quarter_bounds, require_quarter_start
+from termledger.functions.dates import as_date, lit_date, previous_quarter_bounds, require_quarter_start
 from termledger.sources.ledger import StoredLedger
 from termledger.sources.store import stage, work_folder
 
@@ -92,6 +95,12 @@ def ledger_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return _ledger(read_feeds(spark, path)).quarantine
 
 
+def load_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Load the feeds and account for every delivered row: repeated, superseded, rejected or loaded."""
+    feeds = read_feeds(spark, path)
+    return reconcile.load_reconciliation(feeds, runs.store_ledger(feeds, StoredLedger(spark, work_folder(spark, "ledger-load"))))
+
+
 def order_header_upsert(spark: SparkSession, path: str, cutoff=HEADER_CUTOFF) -> DataFrame:
     """Merge the headers recorded after `cutoff` into the current table and write it."""
     old, batch = split_at(read_feeds(spark, path).order_headers, "modified_date", cutoff)
@@ -317,6 +326,26 @@ def orders_without_lines(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.orders_without_lines(ledger.orders, ledger.lines)
 
 
+def cash_collection_forecast(spark: SparkSession, path: str, as_of=LAST_QUARTER_END) -> DataFrame:
+    """Value of open receivables expected to be paid in each of the 13 weeks after a date, from what was known on it."""
+    return collections.cash_collection_forecast(_known(spark, path, as_of), as_of)
+
+
+def cash_forecast_accuracy(spark: SparkSession, path: str, as_of=LAST_QUARTER_END, tests: int = 3) -> DataFrame:
+    """The error that the collection forecast had on earlier dates, 13 weeks apart, whose outcome was known on `as_of`."""
+    outcome, day, found = _known(spark, path, as_of), as_date(as_of), []
+    for k in range(1, tests + 1):
+        then = day - timedelta(days=7 * collections.WEEKS * k)
+        known = _known(spark, path, then)
+        found.append(collections.forecast_error(collections.cash_collection_forecast(known, then), known, outcome, then))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _known(spark: SparkSession, path: str, as_of) -> DataFrame:
+    """Loaded orders as they were known at the end of a day."""
+    return stage(_ledger(known_feeds(read_feeds(spark, path), as_of)).orders, "known-orders")
+
+
 # Customers ---------------------------------------------------------------
 
 
@@ -391,6 +420,25 @@ def product_statistics(spark: SparkSession, path: str, begin=REPORT_BEGIN, end=R
     return reports.product_statistics(ledger.orders(begin, end), ledger.lines(begin, end), products, begin, end)
 
 
+def quarterly_reports(spark: SparkSession, path: str, quarter=None, target: str | None = None) -> DataFrame:
+    """Write the five standard reports by quarter and list their sizes.
+
+    With `quarter`, only that quarter is read and its reports replaced in the
+    folder `target`; by default all quarters go to a new folder.
+    """
+    ledger, products = _stored_with_lines(spark, path)
+    return runs.write_quarterly_reports(ledger, _ledger(read_feeds(spark, path)).customers, products, target or work_folder(spark, "reports"), quarter)
+
+
+def quarter_close(spark: SparkSession, path: str, first="2021-03-31", last="2024-09-30", target: str | None = None) -> DataFrame:
+    """Close every quarter in turn: keep the ledger as known at its end, and report open value and restated orders.
+
+    Closings are kept in the folder `target`; a run that was stopped goes on there.
+    """
+    closings = closing.closing_dates(as_date(first), as_date(last))
+    return closing.closing_report(runs.close_quarters(read_feeds(spark, path), target or work_folder(spark, "closings"), closings), closings)
+
+
 # Integrity ---------------------------------------------------------------
 
 
@@ -441,6 +489,11 @@ def late_payment_classifier(spark: SparkSession, path: str, as_of=LAST_QUARTER_E
     return models.late_payment_scores(_backfilled(known_feeds(read_feeds(spark, path), as_of)), as_of)
 
 
+def payment_delay_ledger(feeds: Feeds, since) -> DataFrame:
+    """All orders with the terms that follow from payments known at the end of the day `since`."""
+    return _backfilled(feeds.replace(payment_receipts=known_feeds(feeds, since).payment_receipts))
+
+
 def payment_delay_forecast(spark: SparkSession, path: str, since=LAST_QUARTER_BEGIN) -> DataFrame:
     """Forecast days to payment of the orders placed since a date, from payments known by then.
 
@@ -449,8 +502,7 @@ def payment_delay_forecast(spark: SparkSession, path: str, since=LAST_QUARTER_BE
     """
     from termledger.operators import models
 
-    feeds = read_feeds(spark, path)
-    return models.payment_delay_forecast(_backfilled(feeds.replace(payment_receipts=known_feeds(feeds, since).payment_receipts)), since)
+    return models.payment_delay_forecast(payment_delay_ledger(read_feeds(spark, path), since), since)
 
 
 def customer_payment_segments(spark: SparkSession, path: str, as_of="2024-09-30", k: int = 4) -> DataFrame:

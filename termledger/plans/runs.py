@@ -9,20 +9,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from termledger.functions.dates import as_date, lit_date, previous_quarter_bounds, quarter_index_of, quarter_start_of_index
-from termledger.operators import refresh, terms
+from termledger.functions.dates import as_date, lit_date, lit_timestamp_ntz, previous_quarter_bounds, quarter_index_of, quarter_start_of_index
+from termledger.operators import quarterly, refresh, terms
 from termledger.operators.checks import ledger_integrity_report
+from termledger.operators.closing import CLOSING
 from termledger.operators.load import checked_lines, load_ledger, quarantine_entries
 from termledger.operators.maintenance import apply_defaults
+from termledger.operators.payments import latest_receipts, usable_receipts
 from termledger.operators.versions import current_versions, upsert
 from termledger.sources.feeds import Feeds
 from termledger.sources.fs import delete_tree, exists, file_states
 from termledger.sources.ledger import StoredLedger
 from termledger.session import checkpoint_root, fresh_work_dir
-from termledger.schema import FEEDS
+from termledger.schema import FEEDS, LEDGER_ORDER
 from termledger.sources.store import stage, unstage
 
 # Storing ------------------------------------------------------------------
@@ -55,7 +58,7 @@ def store_orders(feeds: Feeds, ledger: StoredLedger, with_terms: bool = True) ->
 def store_lines(feeds: Feeds, ledger: StoredLedger) -> None:
     """Write all current lines in one scan: valid ones by their order's quarter, rejected ones with the rules they break."""
     lines = checked_lines(feeds.order_lines, ledger.order_keys(), load_ledger(feeds).products.select("product_id"))
-    ledger.write_by_quarter("lines", lines, "order_id", "detail_id")
+    ledger.write_by_quarter("lines", lines)
 
 
 def store_ledger(feeds: Feeds, ledger: StoredLedger, with_terms: bool = False, refuse_violations: bool = False) -> StoredLedger:
@@ -212,3 +215,78 @@ def merge_changes(current: DataFrame, batch: DataFrame, key: str, path: str) ->
     """Merge a batch into a current table and write the result to the new folder `path`; merging it again changes nothing."""
     upsert(current_versions(current, key), batch, key).write.mode("errorifexists").parquet(path)
     return current.sparkSession.read.parquet(path)
+
+
+# Reports ------------------------------------------------------------------
+
+
+def write_quarterly_reports(ledger: StoredLedger, customers: DataFrame, products: DataFrame, path: str, quarter=None) -> DataFrame:
+    """Write each standard report below `path`, by quarter, and return its rows and control totals.
+
+    With `quarter`, that quarter alone is read (and the one before it, from
+    which terms follow), and only its reports are replaced.
+    """
+    spark = ledger.spark
+    orders, lines = ledger.orders(quarter, quarter), ledger.lines(quarter, quarter)
+    with_before = ledger.orders(previous_quarter_bounds(lit_date(quarter))[0], quarter) if quarter else orders
+    reports = {
+        "extended_term_customers": quarterly.extended_term_customers(with_before, customers),
+        "stored_extended_term_customers": quarterly.stored_extended_term_customers(orders),
+        "overdue_payments": quarterly.overdue_payments(orders),
+        "customer_statistics": quarterly.customer_statistics(orders, lines, products),
+        "product_statistics": quarterly.product_statistics(orders, lines, products),
+    }
+    in_scope = F.lit(True) if quarter is None else F.col(quarterly.QUARTER) == F.trunc(lit_date(quarter), "quarter")
+    written = {}
+    for name, rows in reports.items():
+        order = quarterly.report_order(name)
+        sorted_rows = rows.where(in_scope).repartitionByRange(quarterly.QUARTER, *order).sortWithinPartitions(quarterly.QUARTER, *order)
+        sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(quarterly.QUARTER).parquet(f"{path}/{name}")
+        schema = T.StructType([f for f in rows.schema if f.name != quarterly.QUARTER] + [T.StructField(quarterly.QUARTER, T.DateType())])
+        written[name] = spark.read.schema(schema).parquet(f"{path}/{name}").where(in_scope)
+    quarters = quarterly.by_quarter(orders).select(quarterly.QUARTER).distinct()
+    return quarterly.list_reports(quarters, written)
+
+
+# Closings -----------------------------------------------------------------
+
+
+def _end_of(day: dt.date) -> Column:
+    return lit_timestamp_ntz(day + dt.timedelta(days=1))
+
+
+def close_quarters(feeds: Feeds, path: str, closings: list[dt.date]) -> DataFrame:
+    """Store the ledger as known at each closing below `path`, and return all of them with their `closing_date`.
+
+    A closing reads only feed rows recorded since the one before it, and merges
+    them into the current headers and receipts that the one before left. The
+    ledger is written last: a closing without a finished ledger was stopped and
+    is done anew, and those before it are kept. What the closing before left is
+    deleted once nothing needs it, if this run wrote it.
+    """
+    spark = feeds.order_headers.sparkSession
+    own, before = set(), None
+    for day in closings:
+        at = StoredLedger(spark, f"{path}/state/{day.isoformat()}")
+        ledger = f"{path}/ledger/{CLOSING}={day.isoformat()}"
+        if not exists(spark, f"{ledger}/_SUCCESS"):
+            headers = feeds.order_headers.where(F.col("modified_date") < _end_of(day))
+            receipts = usable_receipts(feeds.payment_receipts.where(F.col("recorded_at") < _end_of(day)))
+            if before is not None:
+                headers = headers.where(F.col("modified_date") >= _end_of(before[0]))
+                receipts = receipts.where(F.col("recorded_at") >= _end_of(before[0]))
+                headers = before[1].table("headers").unionByName(headers)
+                receipts = before[1].table("receipts").unionByName(receipts)
+            current = feeds.replace(
+                order_headers=at.write_table("headers", current_versions(headers, "order_id")), payment_receipts=at.write_table("receipts", latest_receipts(receipts))
+            )
+            own.add(at.root)
+            loaded = load_ledger(current)
+            orders = stage(loaded.orders, "closing-orders")
+            terms.backfill_terms(orders, loaded.holidays).write.mode("overwrite").parquet(ledger)
+            unstage(orders)
+        if before is not None and before[1].root in own:
+            delete_tree(spark, before[1].root)
+        before = day, at
+    schema = T.StructType([*LEDGER_ORDER.fields, T.StructField(CLOSING, T.DateType())])
+    return spark.read.schema(schema).option("basePath", f"{path}/ledger").parquet(*[f"{path}/ledger/{CLOSING}={day.isoformat()}" for day in closings])

@@ -78,19 +78,13 @@ class StoredLedger:
         rows.write.mode("overwrite").parquet(f"{self.root}/{name}")
         return self.table(name)
 
-    def write_by_quarter(self, name: str, rows: DataFrame, *order: str) -> None:
-        """Write rows that have a quarter column, in files that each hold a stretch of one or two quarters.
-
-        Dealing rows by quarter alone would send a whole quarter to one task,
-        and by customer alone all orders of a large one.
-        """
-        rows.repartitionByRange(QUARTER_COLUMN, *order).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            QUARTER_COLUMN
-        ).parquet(f"{self.root}/{name}")
+    def write_by_quarter(self, name: str, rows: DataFrame) -> None:
+        """Write rows that have a quarter column, replacing the whole table."""
+        rebalanced(rows, QUARTER_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(QUARTER_COLUMN).parquet(f"{self.root}/{name}")
 
     def write_orders(self, orders: DataFrame) -> None:
         """Write all orders. `orders` must not come from this ledger's own files."""
-        self.write_by_quarter("orders", _with_quarter(orders), "customer_id", "order_id")
+        self.write_by_quarter("orders", _with_quarter(orders))
 
     def replace_quarters(self, orders: DataFrame, quarters: list[dt.date], newest_first: bool = False) -> None:
         """Put `orders` in the place of the stored rows of `quarters`, and leave all other quarters as they are.
@@ -106,12 +100,21 @@ class StoredLedger:
         # One value for each quarter: as many as the calendar has.
         filled = sorted((r[0] for r in keyed.select(QUARTER_COLUMN).distinct().collect()), reverse=True)
         for swapped in [[q] for q in filled] if newest_first else [filled]:
-            rows = keyed.where(F.col(QUARTER_COLUMN).isin(swapped)).repartitionByRange(QUARTER_COLUMN, "customer_id", "order_id")
+            rows = rebalanced(keyed.where(F.col(QUARTER_COLUMN).isin(swapped)), QUARTER_COLUMN)
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(QUARTER_COLUMN).parquet(f"{self.root}/orders")
         for quarter in set(quarters) - set(filled):
             # Spark leaves a partition alone for which there are no new rows.
             keyed.drop(QUARTER_COLUMN).limit(0).write.mode("overwrite").parquet(f"{self.root}/orders/{QUARTER_COLUMN}={quarter.isoformat()}")
 
 
+def rebalanced(rows: DataFrame, column: str) -> DataFrame:
+    """Bring rows of one partition together before a write, so that it gets few files of even size.
+
+    Adaptive execution splits a partition that is too large for one task and
+    joins small ones, from sizes it measures and not from a sample.
+    """
+    return rows.hint("rebalance", F.col(column))
+
+
 def _with_quarter(orders: DataFrame) -> DataFrame:
     return orders.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_ORDER.fields], F.trunc("order_date", "quarter").alias(QUARTER_COLUMN))

@@ -28,6 +28,7 @@ from termledger.operators.payments import usable_receipts
 from termledger.operators.refresh import apply_order_updates
 from termledger.schema import LEDGER_ORDER
 from termledger.sources.fs import exists
+from termledger.sources.ledger import rebalanced
 from termledger.sources.store import stage, unstage
 
 BUCKETS = 64
@@ -89,9 +90,7 @@ class LedgerMaintainer:
         """Put `rows` in the place of everything in `buckets`; other buckets are not touched."""
         keyed = rows.withColumn(BUCKET_COLUMN, self.bucket_of(F.col("customer_id")))
         path = f"{self.root}/{table}"
-        keyed.repartitionByRange(BUCKET_COLUMN, "customer_id", "order_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            BUCKET_COLUMN
-        ).parquet(path)
+        rebalanced(keyed, BUCKET_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path)
         filled = {r[0] for r in keyed.select(BUCKET_COLUMN).distinct().collect()}
         for bucket in buckets:
             folder = f"{path}/{BUCKET_COLUMN}={bucket}"
