@@ -11,13 +11,15 @@ by row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termledger.functions.calendar import with_next_working_day, working_day_table
 from termledger.functions.dates import lit_date, quarter_index, quarter_start_from_index
 from termledger.functions.money import truncated_quotient
-from termledger.operators.terms import assign_terms
+from termledger.operators.terms import assign_terms, backfill_terms
 from termledger.schema import LONG_TERM, MONEY, WIDE_MONEY
 
 
@@ -356,6 +358,29 @@ def term_change_impact(ledger: DataFrame) -> DataFrame:
     )
 
 
+def term_policy_comparison(orders: DataFrame, holidays: DataFrame, policies) -> DataFrame:
+    """Per policy and quarter: value under the extended term, and orders and value paid late, had its terms always held.
+
+    A policy is a base term and an extended one, in days. Each quarter's terms
+    follow from the due dates that the same policy gave the quarter before.
+    """
+    zero = F.lit(0)
+    out = []
+    for base, extended in sorted(set(policies)):
+        ledger = backfill_terms(orders, holidays, base, extended)
+        late = F.coalesce(F.col("date_paid") > F.col("due_date"), F.lit(False))
+        out.append(
+            ledger.groupBy(F.trunc("order_date", "quarter").alias("quarter_start")).agg(
+                F.count("*").alias("order_count"),
+                F.sum("total_due").cast(WIDE_MONEY).alias("orders_value"),
+                F.sum(F.when(F.col("term_days") == extended, F.col("total_due")).otherwise(zero)).cast(WIDE_MONEY).alias("extended_value"),
+                F.count_if(late).alias("overdue_count"),
+                F.sum(F.when(late, F.col("total_due")).otherwise(zero)).cast(WIDE_MONEY).alias("overdue_value"),
+            ).select(F.lit(base).alias("base_days"), F.lit(extended).alias("extended_days"), "*")
+        )
+    return reduce(DataFrame.unionByName, out)
+
+
 def payment_behaviour_by_quarter(ledger: DataFrame) -> DataFrame:
     """Per quarter and term: orders paid early, on the due date, late and not at all."""
     paid, due = F.col("date_paid"), F.col("due_date")

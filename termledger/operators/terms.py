@@ -67,12 +67,15 @@ def due_date_assignment(orders: DataFrame, holidays: DataFrame, term: int | None
     )
 
 
-def with_candidate_dues(orders: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add quarter index `qi`, quarter end `qend` and due dates `due14`, `due21`."""
+def with_candidate_dues(orders: DataFrame, holidays: DataFrame, short: int = SHORT_TERM, long: int = LONG_TERM) -> DataFrame:
+    """Add quarter index `qi`, quarter end `qend` and the due dates under both terms, `due14` and `due21`.
+
+    The columns are named for the usual terms; `short` and `long` may be others.
+    """
     table = working_day_table(holidays)
     out = orders.withColumns({"qi": quarter_index(F.col("order_date")), "qend": quarter_end(F.col("order_date"))})
-    out = with_next_working_day(out, F.date_add(F.col("order_date"), SHORT_TERM), table, "due14")
-    return with_next_working_day(out, F.date_add(F.col("order_date"), LONG_TERM), table, "due21")
+    out = with_next_working_day(out, F.date_add(F.col("order_date"), short), table, "due14")
+    return with_next_working_day(out, F.date_add(F.col("order_date"), long), table, "due21")
 
 
 def qualifying_order_counts(ledger: DataFrame) -> DataFrame:
@@ -130,19 +133,18 @@ def extended_quarters(candidates: DataFrame, seed: DataFrame | None = None) -> D
     return solved.where(~F.col("is_seed")).select("customer_id", "qi", "extended")
 
 
-def backfill_terms(orders: DataFrame, holidays: DataFrame) -> DataFrame:
+def backfill_terms(orders: DataFrame, holidays: DataFrame, short: int = SHORT_TERM, long: int = LONG_TERM) -> DataFrame:
     """Give every ledger order its term and due date from the full quarter history."""
-    candidates = with_candidate_dues(orders, holidays)
-    states = extended_quarters(candidates)
-    return _apply_states(candidates, states)
+    candidates = with_candidate_dues(orders, holidays, short, long)
+    return _apply_states(candidates, extended_quarters(candidates), short, long)
 
 
-def _apply_states(candidates: DataFrame, states: DataFrame) -> DataFrame:
+def _apply_states(candidates: DataFrame, states: DataFrame, short: int = SHORT_TERM, long: int = LONG_TERM) -> DataFrame:
     joined = candidates.join(states, ["customer_id", "qi"], "left")
     ext = F.col("extended")
     out = joined.withColumns(
         {
-            "term_days": F.when(ext, F.lit(LONG_TERM)).when(~ext, F.lit(SHORT_TERM)),
+            "term_days": F.when(ext, F.lit(long)).when(~ext, F.lit(short)),
             "due_date": F.when(ext, F.col("due21")).when(~ext, F.col("due14")),
         }
     )

@@ -14,12 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termledger.operators import approx, checks, closing, collections, maintenance, reconcile, refresh, reports, terms
+from termledger.operators import approx, checks, closing, collections, credit, history, maintenance, reconcile, refresh, reports, terms
 from termledger.operators.load import Ledger, load_ledger
 from termledger.operators.payments import current_payment_dates as _current_payment_dates
 from termledger.operators.versions import current_versions, split_at
 from termledger.plans import runs
-from termledger.sources.feeds import Feeds, read_feeds
+from termledger.sources.feeds import Feeds, read_feed, read_feeds
 from termledger.functions.calendar import calendar_span
 from termledger.functions.dates import as_date, lit_date, previous_quarter_bounds, require_quarter_start
 from termledger.sources.ledger import StoredLedger
@@ -326,6 +326,42 @@ def orders_without_lines(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.orders_without_lines(ledger.orders, ledger.lines)
 
 
+def credit_exposure(spark: SparkSession, path: str, as_of=LAST_QUARTER_END) -> DataFrame:
+    """Open receivables by age beside each customer's credit limit."""
+    return credit.credit_exposure(_stored(spark, path).orders(end=as_of), read_feed(spark, path, "credit_limits"), as_of)
+
+
+def credit_breaches(spark: SparkSession, path: str) -> DataFrame:
+    """Every period in which a customer owed more than their limit allowed."""
+    return credit.credit_breaches(term_backfill(spark, path), read_feed(spark, path, "credit_limits"))
+
+
+def cash_application(spark: SparkSession, path: str) -> DataFrame:
+    """Orders with the money applied to them, and customers with money left over; both are written.
+
+    Payments that bring no money are written to a table of their own. The job
+    fails if money got lost.
+    """
+    written = StoredLedger(spark, work_folder(spark, "cash-application"))
+    payments, set_aside = credit.usable_payments(read_feed(spark, path, "customer_payments"))
+    written.write_table("set_aside", set_aside)
+    applied = written.write_table("applied", credit.cash_application(_without_payments(read_feeds(spark, path)).orders, payments))
+    credit.check_applied(applied, payments)
+    return applied
+
+
+def ledger_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every state of every order with the time it was known, as written to the history table."""
+    feeds = read_feeds(spark, path)
+    rows = history.ledger_history(feeds.order_headers, feeds.payment_receipts, _ledger(feeds).customers.select("customer_id"))
+    return StoredLedger(spark, work_folder(spark, "ledger-history")).write_table("history", rows)
+
+
+def term_policy_comparison(spark: SparkSession, path: str, policies=((14, 21), (14, 30), (21, 30), (30, 45))) -> DataFrame:
+    """The ledger replayed under other payment terms, by quarter."""
+    return reports.term_policy_comparison(term_backfill(spark, path), _ledger(read_feeds(spark, path)).holidays, policies)
+
+
 def cash_collection_forecast(spark: SparkSession, path: str, as_of=LAST_QUARTER_END) -> DataFrame:
     """Value of open receivables expected to be paid in each of the 13 weeks after a date, from what was known on it."""
     return collections.cash_collection_forecast(_known(spark, path, as_of), as_of)

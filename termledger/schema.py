@@ -71,6 +71,23 @@ PAYMENT_RECEIPTS = _struct(
     ("recorded_at", T.TimestampNTZType()),
 )
 
+CUSTOMER_PAYMENTS = _struct(
+    ("payment_id", T.LongType()),
+    ("customer_id", T.LongType()),
+    ("order_id", T.LongType()),
+    ("paid_date", T.DateType()),
+    ("amount", MONEY),
+)
+CREDIT_LIMITS = _struct(
+    ("limit_id", T.LongType()),
+    ("customer_id", T.LongType()),
+    ("valid_from", T.DateType()),
+    ("credit_limit", MONEY),
+)
+
+# Feeds that single jobs read beside those of the ledger.
+OTHER_FEEDS: dict[str, T.StructType] = {"customer_payments": CUSTOMER_PAYMENTS, "credit_limits": CREDIT_LIMITS}
+
 FEEDS: dict[str, T.StructType] = {
     "territories": TERRITORIES,
     "holiday_calendar": HOLIDAY_CALENDAR,

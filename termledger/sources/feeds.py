@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termledger.schema import FEEDS
+from termledger.schema import FEEDS, OTHER_FEEDS
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class Feeds:
 
 def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read feed `name` from `<path>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(FEEDS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
+    return spark.read.schema((FEEDS | OTHER_FEEDS)[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
 def read_feeds(spark: SparkSession, path: str) -> Feeds:

@@ -96,3 +96,29 @@ def test_delay_forecast_does_not_see_later_payments(spark, data_root):
     hidden = jobs.payment_delay_ledger(feeds.replace(payment_receipts=jobs.known_feeds(feeds, since).payment_receipts), since)
     left, right = multiset_diff(spark_rows(shown), spark_rows(hidden))
     assert not left and not right
+
+
+def test_history_gives_back_the_ledger_of_any_moment(spark, sample):
+    from termledger.functions.dates import lit_timestamp_ntz
+
+    feeds = read_feeds(spark, sample)
+    history = jobs.ledger_history(spark, sample)
+    columns = ["order_id", "customer_id", "territory_id", "total_due", "order_date", "date_paid"]
+    for day in ("2021-02-10", "2023-05-31", "2024-12-31"):
+        moment = lit_timestamp_ntz(as_date(day)) + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND")
+        then = history.where((F.col("known_from") <= moment) & (F.col("known_to").isNull() | (F.col("known_to") > moment)))
+        left, right = multiset_diff(spark_rows(then.select(columns)), spark_rows(load_ledger(jobs.known_feeds(feeds, day)).orders.select(columns)))
+        assert not left and not right, (day, left, right)
+    # A span ends because something changes: the next one of the order differs.
+    rows = {(r.order_id, r.known_from): tuple(r)[1:6] for r in history.collect()}
+    assert all(rows.get((r.order_id, r.known_to)) != tuple(r)[1:6] for r in history.collect())
+
+
+def test_policies_agree_with_the_ledger_and_on_the_orders(spark, sample):
+    rows = jobs.term_policy_comparison(spark, sample, policies=((14, 21), (30, 45), (14, 21))).collect()
+    usual = {r.quarter_start: r for r in rows if r.base_days == 14}
+    other = {r.quarter_start: r for r in rows if r.base_days == 30}
+    assert len(rows) == 28 and all((usual[q].order_count, usual[q].orders_value) == (other[q].order_count, other[q].orders_value) for q in usual)
+    mix = {r.quarter_start: r.extended_value for r in jobs.quarterly_term_mix(spark, sample).collect()}
+    assert {q: r.extended_value for q, r in usual.items()} == mix
+    assert sum(r.overdue_count for r in other.values()) < sum(r.overdue_count for r in usual.values())
