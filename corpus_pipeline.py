@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termledger.llm import bpe, exact_dedup, mixing, quality_rules, simhash
 from termledger.sources.store import stage
@@ -39,8 +40,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return bpe.encode_documents(docs, bpe.word_vocabulary())
+    """Token ids of every document of the mix, with its `position`, by which they sort in training order."""
+    placed = docs.select("text", F.struct("doc_id", mixing.stored_position().alias("position")).alias("row"))
+    return bpe.encode_documents(placed, bpe.word_vocabulary(), id_column="row").select("row.*", "ids")
 
 
 STAGES = [

@@ -110,8 +110,8 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     # An id may come with several texts, so rows are matched to verdicts by both. A null id adds nothing to the key.
     key = lambda digest: F.concat_ws(" ", digest, F.col("doc_id").cast("string")).alias("copy_key")
     dropped = find_copies(docs).where("not kept").select(key(F.col("text_sha256")))
-    keyed = docs.select("*", key(sha256(normalised(F.col("text")))))
-    return keyed.join(dropped, "copy_key", "left_anti").dropDuplicates(["copy_key"]).select(docs.columns)
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), key(sha256(normalised(F.col("text")))))
+    return keyed.join(dropped, "copy_key", "left_anti").dropDuplicates(["copy_key"]).select("doc.*")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source's documents are shuffled into a queue. A document's virtual finish
-time is the number of words its source has sent up to and including it, divided
-by the source's target. Serving all queues by that time sends every source its
-share at any moment. Because the targets add up to the budget, the budget is
-used up at virtual time 1, so the mix is cut there.
+Each source's documents are shuffled into a queue. A document's virtual time is
+the number of words its source has sent, up to the middle of the document,
+divided by the source's target. (Counting to the middle and not to the end lets
+a source miss its target by half a document at most.) All queues are merged by
+that time, which sends every source its share at any moment. The targets add up
+to the budget, so the budget is used up at virtual time 1, and the merged
+sequence is cut there. (A running count of words would end it almost there, but
+a long document of one source would then take words from all others.)
 
 A source may need more words than it has: its queue then runs through its
 documents again, up to `max_repeats` times.
@@ -54,8 +57,38 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     )
 
 
-def _queue_place(*columns: str) -> Column:
-    return F.xxhash64(F.lit("queue"), *columns)
+def _queued(docs: DataFrame, id_column: str, text_column: str, source_column: str, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
+    """Every document with its source's size and target, and `time`, when its first copy is served. `lap` later comes the next.
+
+    The order within a source is a hash of the id and size, so reruns agree. The
+    words before a document are summed in two steps: within one of many parts of
+    its source's queue, and over the earlier parts. No task needs a whole source.
+    """
+    place = F.xxhash64(F.lit("queue"), "id", "size")
+    size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
+    key = F.xxhash64(F.col(id_column), F.col(text_column))
+    rows = stage(
+        docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size"), key.alias("key"))
+        .withColumn("place", place).withColumn("part", F.pmod(F.shiftrightunsigned("place", 40), F.lit(QUEUE_PARTS))),
+        "mixing",
+    )
+    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+    targets = source_targets(rows, weights, max_repeats)
+    earlier = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+    parts = parts.select("source", "part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("before_part")).alias("p")
+    known = parts.join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))).select("p.*", "source_size", "target")
+    inside = W.partitionBy("source", "part").orderBy("place", "id").rowsBetween(W.unboundedPreceding, -1)
+    queued = rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).alias("r")
+    joined = queued.join(known.alias("k"), F.col("r.source").eqNullSafe(F.col("k.source")) & (F.col("r.part") == F.col("k.part")))
+    target = F.when((F.col("target") > 0) & (F.col("size") > 0), F.col("target"))
+    served = F.col("before") + F.col("before_part") + F.col("size") / 2
+    return joined.select("r.id", "r.key", "r.size", "source_size", "target", (served / target).alias("time"), (F.col("source_size") / target).alias("lap"))
+
+
+def _mix(docs: DataFrame, id_column: str, text_column: str, source_column: str, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
+    queued = _queued(docs, id_column, text_column, source_column, weights, max_repeats)
+    copies = sum(F.when(F.col("time") + k * F.col("lap") <= 1, 1).otherwise(0) for k in range(max_repeats))
+    return queued.withColumn("copies", copies.cast("long"))
 
 
 def mix_sources(
@@ -69,62 +102,34 @@ def mix_sources(
     """Every document with its size in words, its source's size and target, and how often the mix takes it.
 
     `copies` is the number of times a document is taken and `taken` the words
-    that makes. A copy is in the mix if at least half of it lies before the
-    cut, so a source misses its target by half a document at most. `finish_time`
-    is the virtual finish time of the first copy; each further copy comes
-    source_size / target later.
-
-    The order within a source is a hash of the id and size, so reruns agree. A
-    null text has size 0 and takes no room. Rows with equal ids stand side by
-    side in the queue. Documents without a source form one source of their own.
-    Other columns of `docs` are ignored.
-
-    The words before a document are summed in two steps: within one of many
-    parts of its source's queue, and over the earlier parts. No task needs a
-    whole source.
+    that makes. `virtual_time` is when the first copy is served; each further
+    one comes source_size / target later.
+
+    Reruns agree. A null text has size 0 and takes no room. Rows with equal ids
+    stand side by side in the queue. Documents without a source form one source
+    of their own. Other columns of `docs` are ignored.
     """
-    rows = stage(
-        docs.select(
-            F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-        ).withColumn("place", _queue_place("id", "size")).withColumn("part", F.pmod(F.shiftrightunsigned("place", 40), F.lit(QUEUE_PARTS))),
-        "mixing",
-    )
-    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-    targets = source_targets(rows, weights, max_repeats)
-    earlier = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
-    parts = parts.select("source", "part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("before_part")).alias("p")
-    known = parts.join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))).select("p.*", "source_size", "target")
-    inside = W.partitionBy("source", "part").orderBy("place", "id").rowsBetween(W.unboundedPreceding, -1)
-    queued = rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).alias("r")
-    joined = queued.join(known.alias("k"), F.col("r.source").eqNullSafe(F.col("k.source")) & (F.col("r.part") == F.col("k.part"))).select(
-        "r.id", "r.source", "r.size", "source_size", "target", (F.col("before") + F.col("before_part")).alias("start")
-    )
-    copies = sum(
-        F.when((F.col("size") > 0) & (k * F.col("source_size") + F.col("start") + F.col("size") / 2 <= F.col("target")), 1).otherwise(0) for k in range(max_repeats)
-    ).cast("long")
-    return joined.withColumn("copies", copies).select(
-        F.col("id").alias(id_column),
-        "size",
-        "source_size",
-        "target",
-        (F.col("copies") * F.col("size")).alias("taken"),
-        "copies",
-        F.when(F.col("target") > 0, (F.col("start") + F.col("size")) / F.when(F.col("target") > 0, F.col("target"))).alias("finish_time"),
+    return _mix(docs, id_column, text_column, source_column, weights, max_repeats).select(
+        F.col("id").alias(id_column), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", F.col("time").alias("virtual_time")
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: the rows of `docs`, each as often as it is taken, in order of virtual finish time.
+    """The mix itself: the rows of `docs`, each as often as it is taken, sorted by virtual time.
 
-    Documents without a word or without a `doc_id` have no place in the mix.
+    That order is the training order. Written as Parquet, it is the order of the
+    files and of the rows in them, which `stored_position` reads back. Documents
+    without a word have no place in the mix.
     """
-    taken = mix_sources(docs).where("copies > 0").dropDuplicates(["doc_id"]).select("doc_id", "copies", "finish_time", (F.col("source_size") / F.col("target")).alias("lap"))
-    copies = taken.select("doc_id", F.posexplode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy", "_"), "finish_time", "lap").select(
-        "doc_id", (F.col("finish_time") + F.col("copy") * F.col("lap")).alias("finish_time")
-    )
-    mixed = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"))
-    order = [F.col("c.finish_time"), F.col("c.doc_id")]
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*[F.col(f"d.`{c}`") for c in docs.columns])
+    taken = _mix(docs, "doc_id", "text", "source", WEIGHTS, MAX_REPEATS).where("copies > 0").dropDuplicates(["key"])
+    copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1))).select("key", (F.col("time") + F.col("copy") * F.col("lap")).alias("time"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
+    return rows.join(copies, "key").repartitionByRange("time", "key").sortWithinPartitions("time", "key").select("doc.*")
+
+
+def stored_position() -> Column:
+    """Where a row stands in a table read from Parquet: by its file and its place in it. Sorting by it gives the order in which the table was written."""
+    return F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

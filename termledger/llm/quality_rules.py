@@ -54,7 +54,7 @@ def repeated_lines(texts: Texts) -> np.ndarray:
     total = np.concatenate([[0], np.cumsum(texts.is_word_byte)])
     filled = total[ends] > total[starts]
     starts, ends, of = starts[filled], ends[filled], of[filled]
-    key = mix(texts.hashes(starts, ends) ^ mix(of.astype(np.uint64) + np.uint64(1)))
+    key = mix(texts.strong_hashes(starts, ends) ^ mix(of.astype(np.uint64) + np.uint64(1)))
     _, first = np.unique(key, return_index=True)
     return np.bincount(of, minlength=len(texts)) - np.bincount(of[first], minlength=len(texts))
 

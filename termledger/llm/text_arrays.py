@@ -17,9 +17,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SLICE_BYTES = 4 << 20
+LONG_BYTES = 256
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
@@ -104,9 +106,20 @@ class Texts:
         _, down = _POWERS.upto(len(self.data) + 1)
         return mix((self._sums[ends] - self._sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
+    def strong_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Like `hashes`, but different stretches don't share one even where long patterns are made to do so.
+
+        Sums of powers modulo 2^64 can be made equal for two patterns of about a
+        thousand bytes. So long stretches are hashed one by one.
+        """
+        found = self.hashes(starts, ends)
+        for k in np.flatnonzero(ends - starts > LONG_BYTES).tolist():
+            found[k] = xxhash.xxh3_64_intdigest(self.data[starts[k] : ends[k]])
+        return found
+
     @cached_property
     def word_hashes(self) -> np.ndarray:
-        return self.hashes(*self.words)
+        return self.strong_hashes(*self.words)
 
     @cached_property
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

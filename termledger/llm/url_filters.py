@@ -16,8 +16,8 @@ FOREVER = "9999-12-31"
 
 
 def host_of(url: Column) -> Column:
-    """The lower-case host of a URL, without user, port or final dot; null where there is none."""
-    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1))
+    """The lower-case host of a URL, without user, port or final dot; null where there is none. IPv6 addresses keep their brackets."""
+    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:@\[]+)", 1))
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 

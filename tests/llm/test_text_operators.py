@@ -222,3 +222,20 @@ def test_null_ids_and_repeated_rows_do_not_break(spark):
         assert result.count() == 5
     for result in (quality_rules.keep_good_documents(frame), exact_dedup.keep_first_copies(frame), simhash.keep_one_of_near_duplicates(frame), mixing.mixed_documents(frame)):
         assert result.columns == frame.columns and result.count() >= 0
+
+
+def test_lines_and_words_made_to_collide_are_told_apart(spark):
+    """Two long patterns of two letters whose sums of powers are equal modulo 2^64, made up for the test."""
+    a = "a"
+    while len(a) < 2048:
+        a += a.translate(str.maketrans("ab", "ba"))
+    b = a.translate(str.maketrans("ab", "ba"))
+    rows = [(1, f"{a}\n{b}\n{a}"), (2, f"{a} x y {b} x y"), (3, f"{a}\n{b}")]
+    got = by_id(quality_rules.judge_documents(spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")), *quality_rules.STATISTICS)
+    assert got == {i: plain.quality_counts(t) for i, t in rows}
+
+
+def test_host_of_an_address_without_a_name(spark):
+    urls = ["http://[::1]/", "https://u:p@[2001:db8::7]:8080/x", "http://a.b:80/", "http://"]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r[0] for r in frame.select(url_filters.host_of(F.col("url"))).collect()] == ["[::1]", "[2001:db8::7]", "a.b", None]
