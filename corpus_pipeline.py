@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termledger.llm import bpe, exact_dedup, mixing, quality_rules, simhash
-from termledger.sources.store import stage
+from termledger.sources.store import remove_staged, stage, unstage
 
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents` and return the last one's rows."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        before, docs = docs, stage(step(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        unstage(before)
     return docs
 
 
@@ -66,4 +67,6 @@ if __name__ == "__main__":
     from termledger.session import build_session
 
     source, target = sys.argv[1:]
-    run(build_session(), source).write.parquet(target)
+    session = build_session()
+    run(session, source).write.parquet(target)
+    remove_staged(session)

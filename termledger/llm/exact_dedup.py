@@ -14,8 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termledger.session import fresh_work_dir
-from termledger.sources.store import stage
+from termledger.sources.store import stage, work_folder
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -78,7 +77,7 @@ def find_copies(
     differ are told apart by their bytes.
     """
     spark = docs.sparkSession
-    work_dir = fresh_work_dir(spark, "exact-dedup")
+    work_dir = work_folder(spark, "exact-dedup")
     text = normalised(F.col(text_column))
     docs.select(F.col(id_column).alias("id"), digest(text).alias("digest"), sha256(text).alias("text_sha256"), F.input_file_name().alias("file")).write.parquet(f"{work_dir}/digests")
     seen = stage(first_seen(spark, f"{work_dir}/digests", work_dir).drop("file"), "exact-dedup-seen")

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from termledger.llm.quality_rules import statistics_of
 from termledger.llm.text_arrays import Texts, repeated, slices
-from termledger.session import fresh_work_dir
-from termledger.sources.store import stage
+from termledger.sources.store import stage, work_folder
 
 FEATURES = [
     "n_bytes", "n_words", "word_length", "symbols", "repeated_lines", "repeated_words", "capitals", "digits", "full_stops", "exclamations",
@@ -116,7 +115,7 @@ def flatten_trees(spark: SparkSession, model, depth: int) -> FlatTrees:
 
     Its size is fixed by the number of trees and their depth.
     """
-    path = fresh_work_dir(spark, "quality-model")
+    path = work_folder(spark, "quality-model")
     model.write().save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").orderBy("treeID", "id").collect()
     weights = model.treeWeights

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termledger.session import fresh_work_dir
+from termledger.sources.store import work_folder
 
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 20_000
@@ -154,6 +154,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page of `pages` without repeated payloads, read the archives back and resolve the revisits."""
-    path = fresh_work_dir(spark, "warc")
+    path = work_folder(spark, "warc")
     write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
     return resolve_revisits(read_archives(spark, path, with_payload=False))
