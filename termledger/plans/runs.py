@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +34,12 @@ from termledger.sources.store import stage, unstage
 def write_integrity_report(feeds: Feeds, ledger: StoredLedger, refuse: bool = False) -> DataFrame:
     """Write every violation of a key or column rule, with the time of the report; fail if there are any and `refuse` is set.
 
-    The rows are counted while they are written, not by another scan.
+    The violations are counted in the written report, so the feeds are not read again for it.
     """
-    seen = Observation()
-    report = ledger_integrity_report(feeds).observe(seen, F.count("*").alias("violations"))
+    report = ledger_integrity_report(feeds)
     written = ledger.write_table("violations", apply_defaults(report, {"reported_at": F.localtimestamp()}))
-    if refuse and seen.get["violations"]:
-        raise ValueError(f"{seen.get['violations']} integrity violations, for example {written.first().asDict()}")
+    if refuse and not written.isEmpty():
+        raise ValueError(f"{written.count()} integrity violations, for example {written.first().asDict()}")
     return written.select(report.columns)
 
 
