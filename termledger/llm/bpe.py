@@ -166,21 +166,23 @@ class WordBpe:
         # Letter by letter where the lower case of a letter would depend on its neighbours.
         return self.pieces.findall("".join(map(str.lower, text)) if "Σ" in text else text.lower())
 
-    def written(self, text: str) -> tuple[str, str]:
-        """The ids and the tokens of a text, each joined by single spaces."""
+    def written(self, text: str, with_tokens: bool = True) -> tuple[str, str]:
+        """The ids and the tokens of a text, each joined by single spaces; no tokens unless asked for."""
         ids, tokens = [], []
         for k, part in enumerate(self.special_pattern.split(text) if self.special_pattern else [text]):
             if k % 2:
                 ids.append(str(self.special[part]))
-                tokens.append(part)
+                if with_tokens:
+                    tokens.append(part)
             elif part:
                 pieces = self._cut(part)
                 ids.extend(map(self.ids_of.__getitem__, pieces))
-                tokens.extend(map(self.tokens_of.__getitem__, pieces))
+                if with_tokens:
+                    tokens.extend(map(self.tokens_of.__getitem__, pieces))
         return " ".join(ids), " ".join(tokens)
 
     def encode(self, text: str) -> list[int]:
-        return [int(i) for i in self.written(text)[0].split()]
+        return [int(i) for i in self.written(text, with_tokens=False)[0].split()]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by single spaces, word-end marks included: the vocabulary names no decoder."""
@@ -203,7 +205,8 @@ def encode_documents(docs: DataFrame, definition: str, id_column: str = "doc_id"
     `definition` is the content of the tokenizer's JSON file (about 2 MB, fixed);
     it travels to the workers with the task, so they need no file of their own.
     """
-    return _over_texts(docs, definition, id_column, text_column, "ids array<int>", lambda ids, tokens: (pa.array([[int(i) for i in x.split()] for x in ids], pa.list_(pa.int32())),))
+    numbers = lambda ids, _: (pa.array([[int(i) for i in x.split()] for x in ids], pa.list_(pa.int32())),)
+    return _over_texts(docs, definition, id_column, text_column, "ids array<int>", numbers, with_tokens=False)
 
 
 def decode_documents(encoded: DataFrame, definition: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
@@ -235,7 +238,7 @@ def token_digests(docs: DataFrame, definition: str, id_column: str = "doc_id", t
     return _over_texts(docs, definition, id_column, text_column, "n_tokens long, ids_sha256 string, decoded_sha256 string", summed)
 
 
-def _over_texts(docs: DataFrame, definition: str, id_column: str, text_column: str, columns: str, result) -> DataFrame:
+def _over_texts(docs: DataFrame, definition: str, id_column: str, text_column: str, columns: str, result, with_tokens: bool = True) -> DataFrame:
     """Encode every text and return the id with what `result` makes of the written ids and tokens."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     names = [id_column, *(c.split()[0] for c in columns.split(", "))]
@@ -245,7 +248,7 @@ def _over_texts(docs: DataFrame, definition: str, id_column: str, text_column: s
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                written = [bpe.written(t.as_py() or "") for t in part.column("text")]
+                written = [bpe.written(t.as_py() or "", with_tokens) for t in part.column("text")]
                 yield pa.record_batch([part.column("id"), *result([w[0] for w in written], [w[1] for w in written])], names=names)
 
     return rows.mapInArrow(run, f"`{id_column}` {rows.schema['id'].dataType.simpleString()}, {columns}")
