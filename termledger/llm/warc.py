@@ -24,6 +24,7 @@ from termledger.sources.store import work_folder
 
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 20_000
+ARCHIVE_BYTES = 64 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_ID = "urn:page:"
 _RECORD_TYPE = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload string"
@@ -44,16 +45,25 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     )
 
 
-def write_archives(pages: DataFrame, path: str, written_at: str = "1970-01-01T00:00:00Z", records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_archives(
+    pages: DataFrame, path: str, written_at: str = "1970-01-01T00:00:00Z", records_per_file: int = RECORDS_PER_FILE, archive_bytes: int = ARCHIVE_BYTES
+) -> None:
     """Write every page of `pages` (`page_id`, `url`, `html`) to gzipped WARC files in the new folder `path`.
 
+    Pages are dealt to as many files as make about `archive_bytes` of payload
+    each, so that a reader can hold a file, however large the pages are. No file
+    has more than `records_per_file` records.
+
     A null html is an empty payload. A null url is recorded as `about:blank`,
     and white space in urls is escaped, since a header is one line. Rows that
     repeat a page are written as often. A record is named by its page's id, so
     rows without a `page_id` can't be archived and are left out.
     """
-    plan = plan_records(pages).distinct().alias("r")
-    rows = pages.where("page_id IS NOT NULL").alias("p").join(plan, F.col("p.page_id") == F.col("r.page_id")).where(
+    # Merged by page, since a broadcast of either side would undo how the pages are dealt.
+    plan = plan_records(pages).distinct().hint("merge").alias("r")
+    total = pages.agg(F.sum(F.octet_length("html").cast("long"))).first()[0] or 0
+    dealt = pages.where("page_id IS NOT NULL").repartition(total // archive_bytes + 1, "page_id")
+    rows = dealt.alias("p").join(plan, F.col("p.page_id") == F.col("r.page_id")).where(
         F.sha2(F.coalesce("p.html", F.lit("")).cast("binary"), 256) == F.col("r.payload_digest")
     )
     revisit = F.col("r.refers_to").isNotNull()

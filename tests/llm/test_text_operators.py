@@ -149,6 +149,24 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert resolved == {i: (*size(t), *(("revisit", 3) if i == 5 else ("response", None))) for i, _, t in pages}
 
 
+def test_archives_are_limited_by_bytes(spark, tmp_path):
+    """Against a plain grouping of payloads, over repeated pages, equal payloads and pages of very different sizes."""
+    rng = random.Random(5)
+    bodies = [rng.choice("abcdé") * rng.choice([10, 99, 100, 3000, 40_000]) for _ in range(60)]
+    pages = [(i, "http://a", rng.choice(bodies)) for i in range(200)]
+    frame = spark.createDataFrame(pages + pages[:3], "page_id long, url string, html string").withColumn("payload", F.lit("unused"))
+    warc.write_archives(frame, str(tmp_path / "w"), archive_bytes=100_000)
+    records = warc.read_archives(spark, str(tmp_path / "w"))
+    files = spark.read.format("binaryFile").load(str(tmp_path / "w")).count()
+    assert files >= sum(len(b.encode()) for _, _, b in pages) // 200_000
+    first = {}
+    for i, _, body in pages:
+        first.setdefault(body, i)
+    want = [(i, len(b.encode()), first[b] if len(b.encode()) >= 100 and first[b] != i else None) for i, _, b in pages + pages[:3]]
+    got = [(r.page_id, r.payload_bytes, r.refers_to) for r in warc.resolve_revisits(records).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_scores(docs, texts, order):
     """Against counts of word n-grams kept in dictionaries, with those of the scored text taken off."""
