@@ -21,6 +21,7 @@ from termledger.functions.dates import lit_date, quarter_index, quarter_start_fr
 from termledger.functions.money import truncated_quotient
 from termledger.operators.terms import assign_terms, backfill_terms
 from termledger.schema import LONG_TERM, MONEY, WIDE_MONEY
+from termledger.sources.store import stage
 
 
 def in_range(begin, end, column: str = "order_date"):
@@ -257,6 +258,22 @@ def days_sales_outstanding_by_territory(ledger: DataFrame, territories: DataFram
     )
 
 
+def customer_concentration(ledger: DataFrame, largest: int = 10) -> DataFrame:
+    """Per quarter: the value open at its end, how many customers owe it, and what the `largest` debtors owe of it.
+
+    The share is truncated to 4 places. Quarters in which nobody owes anything have no row.
+    """
+    owed = stage(_sales_and_open_value(ledger, "customer_id").where("open_value > 0").select("quarter_start", "customer_id", "open_value"), "customer-balances")
+    total = owed.groupBy("quarter_start").agg(F.sum("open_value").cast(WIDE_MONEY).alias("open_value"), F.count("*").alias("customer_count"))
+    # Each task passes on only its own largest debtors of a quarter, so no task ranks all customers.
+    by_value = Window.partitionBy("quarter_start").orderBy(F.col("open_value").desc(), "customer_id")
+    top = owed.withColumn("place", F.row_number().over(by_value)).where(F.col("place") <= largest)
+    top = top.groupBy("quarter_start").agg(F.sum("open_value").cast(WIDE_MONEY).alias("largest_value"))
+    return total.join(top, "quarter_start").select(
+        "quarter_start", "open_value", "customer_count", "largest_value", truncated_quotient(F.col("largest_value"), F.col("open_value")).alias("largest_share")
+    )
+
+
 def receivables_rollforward(ledger: DataFrame) -> DataFrame:
     """Per quarter: opening open value, new orders, payments and closing open value.
 

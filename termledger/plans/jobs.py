@@ -289,6 +289,11 @@ def days_sales_outstanding_by_territory(spark: SparkSession, path: str) -> DataF
     return reports.days_sales_outstanding_by_territory(term_backfill(spark, path), read_feeds(spark, path).territories)
 
 
+def customer_concentration(spark: SparkSession, path: str) -> DataFrame:
+    """How much of each quarter's open value the ten largest debtors owe."""
+    return reports.customer_concentration(term_backfill(spark, path))
+
+
 def receivables_rollforward(spark: SparkSession, path: str) -> DataFrame:
     """Opening open value, new orders, payments and closing open value per quarter."""
     return reports.receivables_rollforward(term_backfill(spark, path))
