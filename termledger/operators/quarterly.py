@@ -48,11 +48,28 @@ def overdue_payments(orders: DataFrame) -> DataFrame:
     return late.select(QUARTER, "customer_id", "order_id", F.datediff("date_paid", "due_date").alias("overdue_days"))
 
 
-def customer_statistics(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def units_bought(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each customer bought of each product in each quarter: units, lines and value.
+
+    `due_qty` counts the units of orders that fell due by the quarter's end, and
+    is null without such an order. Both statistics follow from these rows.
+    """
+    is_due = F.coalesce(F.col("due_date") <= quarter_end(F.col("order_date")), F.lit(False)).alias("is_due")
+    sold = lines.join(by_quarter(orders).select("order_id", "customer_id", QUARTER, is_due), "order_id")
+    return sold.groupBy(QUARTER, "product_id", "customer_id").agg(
+        F.sum("order_qty").cast("long").alias("order_qty"),
+        F.count("*").alias("line_count"),
+        F.sum("line_total").alias("value"),
+        F.sum(F.when(F.col("is_due"), F.col("order_qty"))).cast("long").alias("due_qty"),
+    )
+
+
+def customer_statistics(orders: DataFrame, bought: DataFrame, products: DataFrame) -> DataFrame:
     """Each quarter's customer report, over its orders that fell due by its end.
 
     Value and count are inflated as in the established report. Where a
-    customer's orders add up to zero, the receivable index is null.
+    customer's orders add up to zero, the receivable index is null. `bought`
+    comes from `units_bought`.
     """
     due = by_quarter(orders).where(F.col("due_date") <= quarter_end(F.col("order_date")))
     sums = due.groupBy(QUARTER, "customer_id").agg(F.count("*").alias("n"), F.sum("total_due").alias("value"), F.sum(receivable_value()).alias("weighted"))
@@ -64,24 +81,18 @@ def customer_statistics(orders: DataFrame, lines: DataFrame, products: DataFrame
         (n * n).alias("number_of_orders"),
         truncated_quotient(F.col("weighted"), F.nullif(value, F.lit(0))).alias("receivable_index"),
     )
-    sold = lines.join(due.select("order_id", "customer_id", QUARTER), "order_id")
-    units = sold.groupBy(QUARTER, "customer_id", "product_id").agg(F.sum("order_qty").cast("long").alias("order_qty"))
+    units = bought.where(F.col("due_qty").isNotNull()).select(QUARTER, "customer_id", "product_id", F.col("due_qty").alias("order_qty"))
     named = units.join(products.select("product_id", F.col("name").alias("product_name")), "product_id")
     return summary.unionByName(named, allowMissingColumns=True)
 
 
-def product_statistics(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_statistics(bought: DataFrame, products: DataFrame) -> DataFrame:
     """Each quarter's product report: units and value a line, then the units and lines of each buyer."""
-    sold = lines.join(by_quarter(orders).select("order_id", "customer_id", QUARTER), "order_id")
-    # A product's buyers hold all that its own sums need, so lines are grouped once.
-    buyers = sold.groupBy(QUARTER, "product_id", "customer_id").agg(
-        F.sum("order_qty").cast("long").alias("order_qty"), F.count("*").alias("line_count"), F.sum("line_total").alias("value")
-    )
-    sums = buyers.groupBy(QUARTER, "product_id").agg(F.sum("order_qty").alias("qty"), F.sum("line_count").alias("lines"), F.sum("value").alias("value"))
+    sums = bought.groupBy(QUARTER, "product_id").agg(F.sum("order_qty").alias("qty"), F.sum("line_count").alias("lines"), F.sum("value").alias("value"))
     summary = sums.join(products.select("product_id", F.col("name").alias("product_name")), "product_id").select(
         QUARTER, "product_id", "product_name", F.expr("qty div lines").cast("long").alias("avg_qty"), truncated_quotient(F.col("value"), F.col("lines")).alias("avg_value")
     )
-    return summary.unionByName(buyers.drop("value"), allowMissingColumns=True)
+    return summary.unionByName(bought.drop("value", "due_qty"), allowMissingColumns=True)
 
 
 def report_order(name: str) -> list[Column]:

@@ -13,6 +13,7 @@ from termledger.operators.load import load_ledger
 from termledger.operators.terms import backfill_terms
 from termledger.plans import jobs, runs
 from termledger.sources.feeds import read_feeds
+from termledger.sources.ledger import StoredLedger
 
 
 @pytest.fixture()
@@ -38,6 +39,21 @@ def test_quarterly_reports_equal_single_reports(spark, sample, tmp_path):
     assert others() == before
 
 
+def test_quarterly_statistics_read_the_lines_once(spark, sample, tmp_path, monkeypatch):
+    feeds = read_feeds(spark, sample)
+    ledger = runs.store_ledger(feeds, StoredLedger(spark, str(tmp_path / "ledger")), with_terms=True)
+    stage = runs.stage
+
+    def stage_and_hide_lines(rows, purpose):
+        staged = stage(rows, purpose)
+        os.rename(tmp_path / "ledger" / "lines", tmp_path / "hidden-lines")
+        return staged
+
+    monkeypatch.setattr(runs, "stage", stage_and_hide_lines)
+    listed = runs.write_quarterly_reports(ledger, ledger.table("customers"), ledger.table("products"), str(tmp_path / "reports"))
+    assert listed.where("report_name LIKE '%_statistics' AND control_total > 0").count() == 2 * 14
+
+
 def test_closings_go_on_after_a_stop_and_equal_the_known_ledger(spark, sample, tmp_path):
     feeds, target = read_feeds(spark, sample), str(tmp_path / "closings")
     days = closing.closing_dates(as_date("2023-12-31"), as_date("2024-06-30"))
