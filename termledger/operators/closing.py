@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termledger.functions.dates import quarter_index_of, quarter_start_of_index
@@ -24,32 +24,36 @@ def closing_report(ledgers: DataFrame, closings: list[dt.date]) -> DataFrame:
     """One row per closing: orders, open and past-due value, and orders that came late or were restated.
 
     `ledgers` holds the ledger of every closing, told apart by `closing_date`.
-    Every row stands once for its own closing and once as the state before the
-    next one, so all neighbouring ledgers are compared in one grouping by order.
+    An order has at most one row for each closing, and each is compared with the
+    one before it, so every row is moved once.
     """
     calendar = ledgers.sparkSession.createDataFrame([(c, p, n) for c, p, n in zip(closings, [None, *closings], [*closings[1:], None])], f"{CLOSING} date, before date, next date")
-    state = F.struct("order_date", "date_paid", *_RESTATED_BY)
-    nothing = F.lit(None)
-    roles = F.array(F.struct(F.col(CLOSING).alias("at"), state.alias("now"), nothing.alias("then")), F.struct(F.col("next").alias("at"), nothing.alias("now"), state.alias("then")))
-    # One row for each closing.
-    rows = ledgers.join(F.broadcast(calendar), CLOSING).select("order_id", F.inline(roles)).where("at IS NOT NULL")
-    orders = rows.groupBy("at", "order_id").agg(F.max("now").alias("now"), F.max("then").alias("then"))
-    known = orders.join(F.broadcast(calendar.select(F.col(CLOSING).alias("at"), "before")), "at")
-    here, was = F.col("now").isNotNull(), F.col("then").isNotNull()
-    day, value = F.col("at"), F.col("now.total_due")
-    is_open = here & (F.col("now.order_date") <= day) & (F.col("now.date_paid").isNull() | (F.col("now.date_paid") > day))
-    same = here
+    by_order = Window.partitionBy("order_id").orderBy(CLOSING)
+    state = F.struct(CLOSING, *_RESTATED_BY)
+    rows = ledgers.select("order_id", CLOSING, "order_date", "date_paid", *_RESTATED_BY)
+    compared = rows.withColumns({"then": F.lag(state).over(by_order), "seen_next": F.lead(CLOSING).over(by_order)})
+    known = compared.join(F.broadcast(calendar), CLOSING)
+    was = F.coalesce(F.col("then")[CLOSING] == F.col("before"), F.lit(False))
+    day, value = F.col(CLOSING), F.col("total_due")
+    is_open = (F.col("order_date") <= day) & (F.col("date_paid").isNull() | (F.col("date_paid") > day))
+    same = F.lit(True)
     for column in _RESTATED_BY:
-        same = same & F.col(f"now.{column}").eqNullSafe(F.col(f"then.{column}"))
-    sums = known.groupBy("at").agg(
-        F.count_if(here).alias("order_count"),
+        same = same & F.col(column).eqNullSafe(F.col("then")[column])
+    sums = known.groupBy(CLOSING, "next").agg(
+        F.count("*").alias("order_count"),
         F.sum(F.when(is_open, value)).alias("open_value"),
-        F.sum(F.when(is_open & (F.col("now.due_date") < day), value)).alias("past_due_value"),
-        F.count_if(here & ~was & (F.col("now.order_date") <= F.col("before"))).alias("late_orders"),
+        F.sum(F.when(is_open & (F.col("due_date") < day), value)).alias("past_due_value"),
+        F.count_if(~was & (F.col("order_date") <= F.col("before"))).alias("late_orders"),
         F.count_if(was & ~same).alias("restated_orders"),
+        F.count_if(~F.col("seen_next").eqNullSafe(F.col("next"))).alias("gone"),
     )
+    # An order that is gone is restated by the closing in which it is missing. These are a few rows for each closing.
+    names = ["order_count", "open_value", "past_due_value", "late_orders"]
+    missing = F.struct(F.col("next").alias(CLOSING), *[F.lit(None).alias(n) for n in names], F.col("gone").alias("restated_orders"))
+    parts = sums.select(F.inline(F.array(F.struct(CLOSING, *names, "restated_orders"), missing)))
+    totals = parts.groupBy(CLOSING).agg(*[F.sum(n).alias(n) for n in [*names, "restated_orders"]])
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     money = lambda name: F.coalesce(name, F.lit(0)).cast(WIDE_MONEY).alias(name)
-    return calendar.join(sums, F.col(CLOSING) == F.col("at"), "left").select(
+    return calendar.join(totals, CLOSING, "left").select(
         CLOSING, count("order_count"), money("open_value"), money("past_due_value"), count("late_orders"), count("restated_orders")
     )

@@ -59,6 +59,8 @@ def test_closings_go_on_after_a_stop_and_equal_the_known_ledger(spark, sample, t
     days = closing.closing_dates(as_date("2023-12-31"), as_date("2024-06-30"))
     assert [d.isoformat() for d in days] == ["2023-12-31", "2024-03-31", "2024-06-30"]
     runs.close_quarters(feeds, target, days[:2])
+    # No closing needs the quoted due date, so it is not carried from one to the next.
+    assert "quoted_due_date" not in spark.read.parquet(f"{target}/state/2024-03-31/headers").columns
     kept = os.listdir(f"{target}/ledger/closing_date=2024-03-31")
     ledgers = runs.close_quarters(feeds, target, days)
     assert os.listdir(f"{target}/ledger/closing_date=2024-03-31") == kept
