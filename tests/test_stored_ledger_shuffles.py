@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledger_fixtures import LINES, ORDERS, PRODUCTS
+from termledger.operators.load import load_ledger
 from termledger.plans import runs
 from termledger.schema import FEEDS
 from termledger.sources.feeds import Feeds
@@ -45,6 +46,15 @@ def feeds(spark):
     return Feeds(**{name: spark.createDataFrame(rows[name], schema) for name, schema in FEEDS.items()})
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Joins are planned as for tables that are too large to broadcast."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_stored_lines_are_not_shuffled_again_for_the_write(spark, feeds, tmp_path, monkeypatch):
     ledger = StoredLedger(spark, str(tmp_path / "ledger"))
     runs.store_orders(feeds, ledger)
@@ -61,3 +71,10 @@ def test_stored_lines_are_not_shuffled_again_for_the_write(spark, feeds, tmp_pat
     stored = ledger.lines().select("detail_id", "order_id", "product_id", "order_qty", "unit_price", "line_total")
     assert sorted(map(tuple, stored.collect())) == LINES
     assert {r.detail_id for r in ledger.lines("2011-07-01", "2011-09-30").collect()} == {3, 4}
+
+
+def test_loaded_orders_are_shuffled_once_by_order_and_once_by_customer(feeds, large_tables):
+    orders = load_ledger(feeds).orders
+    assert shuffles_with(orders, "total_due") == 2
+    got = sorted((r.order_id, r.customer_id, r.order_date, r.date_paid, int(r.total_due)) for r in orders.collect())
+    assert got == [o[:5] for o in ORDERS]
